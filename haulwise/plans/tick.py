@@ -51,6 +51,11 @@ class State:
     ledger: LedgerStore
     cursors: CursorLog
     runs_root: str
+    root: str = ""
+
+    @property
+    def checkpoints_root(self) -> str:
+        return f"{self.root}/checkpoints"
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, ledger_base: Optional[str] = None,
@@ -60,6 +65,7 @@ class State:
             ledger=LedgerStore(spark, f"{root}/ledger", ledger_base),
             cursors=CursorLog(spark, f"{root}/cursors", cursor_base),
             runs_root=f"{root}/runs",
+            root=root,
         )
 
 
