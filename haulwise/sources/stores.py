@@ -70,9 +70,17 @@ class _AppendLog:
             df = df.unionByName(f)
         return df
 
+    def _seq_floor(self) -> int:
+        """Lowest commit number still free by the folder layout alone."""
+        floor = self._base_and_floor()[1]
+        for name in paths.list_dirs(self.spark, f"{self.root}/batches"):
+            if name.startswith("seq-"):
+                floor = max(floor, int(name[4:]))
+        return floor + 1
+
     def next_seq(self) -> int:
         m = self.read().agg(F.max("commit_seq")).first()[0]
-        return 0 if m is None else int(m) + 1
+        return max(self._seq_floor(), 0 if m is None else int(m) + 1)
 
     def _write_batch(self, df: DataFrame, seq: int) -> str:
         path = self._batch_dir(seq)
@@ -133,7 +141,7 @@ class LedgerStore(_AppendLog):
         so the ids never change afterwards.
         """
         mx = self.read().agg(F.max("commit_seq"), F.max("ledger_entry_id")).first()
-        seq = 0 if mx[0] is None else int(mx[0]) + 1
+        seq = max(self._seq_floor(), 0 if mx[0] is None else int(mx[0]) + 1)
         first_id = 0 if mx[1] is None else int(mx[1]) + 1
         batch = entries.select(
             (F.lit(first_id) + F.monotonically_increasing_id()).alias("ledger_entry_id"),
