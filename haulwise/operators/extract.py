@@ -61,6 +61,19 @@ def customer_filter(codes: Sequence[str], column: str = "customer_code") -> Colu
     return F.col(column).isin(codes)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a fact slice over the cluster's cores when its scan yields too few tasks.
+
+    A large fact table has far more input splits than cores and is left
+    alone (no shuffle).  A slice read from a handful of files or row groups
+    would otherwise run every join and expression on one or two cores.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def changed_pings(pings: DataFrame, lo, hi) -> DataFrame:
     """Live pings with both coordinates changed inside ``(lo, hi]``."""
     return pings.where(
@@ -147,13 +160,13 @@ def _with_ship_id(cands: DataFrame, src: FreightSources, how: str) -> DataFrame:
 
 def trace_slice(src: FreightSources, lo, hi, codes: Sequence[str]) -> DataFrame:
     """Ping-order pairs of the window before the Ship ID requirement."""
-    pings = changed_pings(src.tracking_updates, lo, hi)
+    pings = spread(changed_pings(src.tracking_updates, lo, hi))
     return _orders_on_routes(pings, src, codes)
 
 
 def milestone_slice(src: FreightSources, lo, hi, codes: Sequence[str]) -> DataFrame:
     """Stop-event-order pairs of the window, routed through the stop's route."""
-    events = changed_stop_events(src.stop_events, lo, hi).drop("route_id")
+    events = spread(changed_stop_events(src.stop_events, lo, hi)).drop("route_id")
     stops = src.route_stops.select(
         "route_stop_id", "route_id", "sequence", "locality", "administrative_area1_code"
     )
@@ -209,7 +222,8 @@ def trace_extract(src: FreightSources, lo, hi, codes: Sequence[str]) -> DataFram
         F.col("tractor_identifier").alias("driver_assignments_tractor_identifier"),
         F.col("driver1_name").alias("driver_assignments_driver1_name"),
     )
-    equipment = route_equipment(src.stop_events, cands).select(
+    window_routes = changed_pings(src.tracking_updates, lo, hi).select("route_id")
+    equipment = route_equipment(src.stop_events, window_routes).select(
         "route_id",
         F.col("first_trailer").alias("stop_events_trailer_numbers_first"),
         F.col("tractor_number").alias("stop_events_tractor_number"),
