@@ -70,3 +70,23 @@ def ship_id_lookup(refs: DataFrame, orders: DataFrame, routes: DataFrame,
             "customer_name", "customer_code", "route_id", "carrier_name", "carrier_code", "carrier_id",
         )
     )
+
+
+def shared_ship_ids(refs: DataFrame) -> DataFrame:
+    """Ship ID values that more than one order carries as its latest usable value.
+
+    Such values make a partner merge two shipments; they are listed with the
+    number of orders and the smallest and largest order id for follow-up.
+    """
+    from haulwise.operators.extract import latest_ship_id
+
+    latest = latest_ship_id(refs).where(F.col("ship_id").isNotNull())
+    return (
+        latest.groupBy("ship_id")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("orders"),
+            F.min("order_id").alias("first_order_id"),
+            F.max("order_id").alias("last_order_id"),
+        )
+        .where(F.col("orders") > 1)
+    )

@@ -249,3 +249,15 @@ def response_code_classes(ledger: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("long").alias("entries"))
         .select("response_code", C.classify_response("response_code").alias("outcome"), "entries")
     )
+
+
+def dead_letter_summary(current: DataFrame) -> DataFrame:
+    """Dead letters per pipeline and reply code, with the latest rejection time."""
+    return (
+        dead_letters(current)
+        .groupBy("pipeline", "response_code")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("entries"),
+            F.max("failed_at_utc").alias("last_failed_at_utc"),
+        )
+    )

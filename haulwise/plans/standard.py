@@ -235,6 +235,10 @@ def ship_id_lookup(spark, folder, ship_ids: DataFrame | None = None):
     return E.ship_id_lookup(src.order_references, src.orders, src.routes, ship_ids)
 
 
+def shared_ship_ids(spark, folder):
+    return E.shared_ship_ids(sources(spark, folder).order_references)
+
+
 def trace_preview(spark, folder, run_started=RUN_STARTED, codes=CUSTOMER_CODES):
     return PV.preview(TRACE, sources(spark, folder), run_started, codes)
 
@@ -261,6 +265,10 @@ def dead_letters(spark, folder):
     return S.dead_letters(ledger_current(spark, folder))
 
 
+def dead_letter_summary(spark, folder):
+    return S.dead_letter_summary(ledger_current(spark, folder))
+
+
 def response_code_classes(spark, folder):
     return S.response_code_classes(ledger(spark, folder))
 
