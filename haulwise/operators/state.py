@@ -197,25 +197,26 @@ def unrecorded_keys(docs: DataFrame, ledger: DataFrame, pipeline: str) -> DataFr
     )
 
 
-def first_per_key(docs: DataFrame, order_ts: str, row_id: str = "row_id") -> DataFrame:
-    """Mark the first row of each natural key among rows still to be sent.
-
-    The first row has the earliest ``order_ts``, then the smallest payload,
-    then the smallest ``row_id``.  The winner per key comes from a partial
-    aggregate and is joined back, so a key carried by a huge number of rows
-    is never gathered into one task as a window partition would be.
+def first_per_key(docs: DataFrame, candidate, order_ts: str = "order_ts", row_id: str = "row_id") -> DataFrame:
+    """Add ``is_first``: the first candidate row of each natural key.
+
+    The first row has the earliest ``order_ts`` (NULL last), then the smallest
+    payload, then the smallest ``row_id``.  The winner per key comes from a
+    partial aggregate joined back, so a key carried by a huge number of rows
+    never gathers in one task as a window partition would.  Only candidate
+    rows take part in the join; the others (whose keys may be NULL and would
+    all hash to one partition) are added back with ``is_first`` false.
     """
     rank = F.struct(
         F.col(order_ts).isNull(), F.col(order_ts), F.col("payload_json"), F.col(row_id)
     )
-    first = (
-        docs.where(F.col("natural_key").isNotNull())
-        .groupBy("natural_key")
-        .agg(F.min(rank)[row_id].alias("_first_row"))
-    )
-    return docs.join(first, "natural_key", "left").withColumn(
-        "is_first", F.coalesce(F.col(row_id) == F.col("_first_row"), F.lit(False))
+    cands = docs.where(candidate)
+    first = cands.groupBy("natural_key").agg(F.min(rank)[row_id].alias("_first_row"))
+    chosen = cands.join(first, "natural_key").withColumn(
+        "is_first", F.col(row_id) == F.col("_first_row")
     ).drop("_first_row")
+    rest = docs.where(~F.coalesce(candidate, F.lit(False))).withColumn("is_first", F.lit(False))
+    return chosen.unionByName(rest)
 
 
 def ledger_entries(results: DataFrame, recorded_at) -> DataFrame:

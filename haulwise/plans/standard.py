@@ -305,16 +305,18 @@ def ledger_cleanup(spark, folder, now=CLEANUP_NOW):
 # --- delivery and ticks ---------------------------------------------------------------
 
 def new_documents(spark, folder, feed: Feed, ledger_df: DataFrame | None = None) -> DataFrame:
-    """The first row of each unrecorded key of a feed's documents (one per key)."""
+    """The first row of each unrecorded key of a feed's documents (one per key).
+
+    The feed's rows are written once with a row id, so documents are built a
+    single time and ties between identical copies resolve to one row.
+    """
     src = sources(spark, folder)
     rows = feed.extract(src, EXTRACT_WINDOW[0], EXTRACT_WINDOW[1], CUSTOMER_CODES)
-    prepared = prepared_rows(feed, rows).withColumn(
-        "row_id", F.xxhash64("row_json", "payload_json", *feed.id_columns)
-    )
+    out = paths.new_run_dir(spark, f"{feed.name}-documents")
+    prepared_rows(feed, rows).withColumn("row_id", F.monotonically_increasing_id()).write.parquet(out)
     led = ledger_df if ledger_df is not None else ledger(spark, folder)
-    planned = plan_outcomes(prepared, led, feed.name)
-    # Rows tied as first of a key are identical copies; keep one of them.
-    return planned.where(F.col("planned_outcome").isNull()).dropDuplicates(["natural_key"])
+    planned = plan_outcomes(spark.read.parquet(out), led, feed.name)
+    return planned.where(F.col("planned_outcome").isNull())
 
 
 def deliver_documents(spark, folder, transport_factory: TransportFactory,

@@ -92,7 +92,7 @@ def plan_outcomes(rows: DataFrame, ledger: DataFrame, pipeline: str) -> DataFram
     """
     marked = S.mark_recorded(rows, ledger, pipeline)
     pending = F.col("reason").isNull() & ~F.col("in_ledger")
-    ranked = _first_among(marked, pending)
+    ranked = S.first_per_key(marked, pending)
     return ranked.select(
         "*",
         F.when(F.col("reason") == "invalid", F.lit("invalid"))
@@ -107,23 +107,6 @@ def plan_outcomes(rows: DataFrame, ledger: DataFrame, pipeline: str) -> DataFram
     )
 
 
-def _first_among(marked: DataFrame, pending) -> DataFrame:
-    cand = marked.withColumn("_cand_key", F.when(pending, F.col("natural_key")))
-    rank = F.struct(
-        F.col("order_ts").isNull(), F.col("order_ts"), F.col("payload_json"), F.col("row_id")
-    )
-    first = (
-        cand.where(F.col("_cand_key").isNotNull())
-        .groupBy(F.col("_cand_key"))
-        .agg(F.min(rank)["row_id"].alias("_first_row"))
-    )
-    return (
-        cand.join(first, "_cand_key", "left")
-        .withColumn("is_first", F.coalesce(F.col("row_id") == F.col("_first_row"), F.lit(False)))
-        .drop("_cand_key", "_first_row")
-    )
-
-
 def outcome_log(plan: DataFrame, replies: DataFrame) -> DataFrame:
     """Per-row outcome: the plan's, or the delivery's for rows that were sent."""
     rep = replies.select(
