@@ -12,14 +12,12 @@ returning the transport each partition posts through.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwise import paths, schemas
-from haulwise.functions import columns as C
 from haulwise.operators import delivery as DL
 from haulwise.operators import documents as D
 from haulwise.operators import explore as E
@@ -28,7 +26,7 @@ from haulwise.operators import state as S
 from haulwise.plans import cleanup as CL
 from haulwise.plans import preview as PV
 from haulwise.plans.feeds import FEEDS, MILESTONE, TRACE, Feed, prepared_rows
-from haulwise.plans.tick import State, TickOptions, outcome_log, plan_outcomes, run_tick, tally
+from haulwise.plans.tick import State, TickOptions, plan_outcomes, run_tick, tally
 from haulwise.sources.tables import FreightSources, read_named, table_path
 
 # Standard settings of the export.

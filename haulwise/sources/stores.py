@@ -31,7 +31,8 @@ class _AppendLog:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._base = base
+        # A first deployment may have no exported ledger or cursor log yet.
+        self._base = base if base and paths.exists(spark, base) else None
 
     # -- layout ---------------------------------------------------------------
     def _batch_dir(self, seq: int) -> str:

@@ -6,7 +6,6 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from haulwise.functions import columns as C
 from haulwise.functions import zones as Z

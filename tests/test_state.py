@@ -1,6 +1,5 @@
 """Ledger and cursor stores: round trips, replacement, isolation, purge."""
 
-import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
