@@ -155,9 +155,29 @@ def _with_ship_id(cands: DataFrame, src: FreightSources, how: str) -> DataFrame:
     latest = latest_ship_id(src.order_references, cands)
     if how == "left":
         return cands.join(latest, "order_id", "left")
+    if how == "flag":
+        flagged = latest.withColumn("has_ship_reference", F.lit(True))
+        return cands.join(flagged, "order_id", "left").withColumn(
+            "has_ship_reference", F.coalesce(F.col("has_ship_reference"), F.lit(False))
+        )
     return cands.join(latest, "order_id", "inner")
 
 
+def flagged_trace_candidates(src: FreightSources, lo, hi, codes: Sequence[str]) -> DataFrame:
+    """Every ping-order pair of the window with its Ship ID and a flag telling
+    whether the order has a latest Ship ID row at all.
+
+    Coverage counts and the trace export both derive from this one frame, so
+    a tick scans and joins the window's facts once for both.
+    """
+    return _with_ship_id(trace_slice(src, lo, hi, codes), src, "flag")
+
+
+def flagged_milestone_candidates(src: FreightSources, lo, hi, codes: Sequence[str]) -> DataFrame:
+    """As ``flagged_trace_candidates`` for stop events."""
+    return _with_ship_id(milestone_slice(src, lo, hi, codes), src, "flag")
+
+
 def trace_slice(src: FreightSources, lo, hi, codes: Sequence[str]) -> DataFrame:
     """Ping-order pairs of the window before the Ship ID requirement."""
     pings = spread(changed_pings(src.tracking_updates, lo, hi))
@@ -214,6 +234,16 @@ MILESTONE_COLUMNS = [
 def trace_extract(src: FreightSources, lo, hi, codes: Sequence[str]) -> DataFrame:
     """The trace export rows of the window (every join combination is a row)."""
     cands = _with_ship_id(trace_slice(src, lo, hi, codes), src, "inner")
+    return trace_extract_from(cands, src)
+
+
+def trace_extract_from(cands: DataFrame, src: FreightSources) -> DataFrame:
+    """Trace export rows from ping-order pairs that have a Ship ID row.
+
+    Accepts flagged candidates too (rows without a Ship ID row drop).
+    """
+    if "has_ship_reference" in cands.columns:
+        cands = cands.where(F.col("has_ship_reference")).drop("has_ship_reference")
     stops = src.route_stops.select(
         F.col("route_stop_id").alias("_stop_id"), F.col("sequence")
     )
@@ -222,8 +252,7 @@ def trace_extract(src: FreightSources, lo, hi, codes: Sequence[str]) -> DataFram
         F.col("tractor_identifier").alias("driver_assignments_tractor_identifier"),
         F.col("driver1_name").alias("driver_assignments_driver1_name"),
     )
-    window_routes = changed_pings(src.tracking_updates, lo, hi).select("route_id")
-    equipment = route_equipment(src.stop_events, window_routes).select(
+    equipment = route_equipment(src.stop_events, cands.select("route_id")).select(
         "route_id",
         F.col("first_trailer").alias("stop_events_trailer_numbers_first"),
         F.col("tractor_number").alias("stop_events_tractor_number"),
@@ -239,7 +268,12 @@ def trace_extract(src: FreightSources, lo, hi, codes: Sequence[str]) -> DataFram
 
 def milestone_extract(src: FreightSources, lo, hi, codes: Sequence[str]) -> DataFrame:
     """The milestone export rows of the window (every join combination is a row)."""
-    return _with_ship_id(milestone_slice(src, lo, hi, codes), src, "inner").select(
-        *MILESTONE_COLUMNS
-    )
+    return milestone_extract_from(_with_ship_id(milestone_slice(src, lo, hi, codes), src, "inner"), src)
+
+
+def milestone_extract_from(cands: DataFrame, src: FreightSources) -> DataFrame:
+    """Milestone export rows from stop-event-order pairs that have a Ship ID row."""
+    if "has_ship_reference" in cands.columns:
+        cands = cands.where(F.col("has_ship_reference"))
+    return cands.select(*MILESTONE_COLUMNS)
 

@@ -29,7 +29,11 @@ class Feed:
       (and may add more), keeping one row per input row;
     * ``order_ts`` orders sends within a Ship ID and picks the first row of a
       repeated key; ``group_col`` is the Ship ID column;
-    * ``coverage(sources, lo, hi, codes)`` is an optional one-row diagnostic.
+    * ``coverage(sources, lo, hi, codes)`` is an optional one-row diagnostic;
+    * optionally ``candidates(sources, lo, hi, codes)`` gives the window's
+      pairs with ``ship_id`` and ``has_ship_reference`` and
+      ``extract_from(candidates, sources)`` the rows from them: the tick then
+      writes the candidates once and derives coverage and rows from that copy.
     """
 
     name: str
@@ -42,6 +46,8 @@ class Feed:
     group_col: str = "ship_id"
     coverage: Optional[Extract] = None
     fact_table: str = "tracking_updates"
+    candidates: Optional[Extract] = None
+    extract_from: Optional[Callable[[DataFrame, FreightSources], DataFrame]] = None
 
 
 def _trace_coverage(src, lo, hi, codes):
@@ -62,6 +68,8 @@ TRACE = Feed(
     snapshot_columns=tuple(D.TRACE_SNAPSHOT_COLUMNS),
     coverage=_trace_coverage,
     fact_table="tracking_updates",
+    candidates=X.flagged_trace_candidates,
+    extract_from=X.trace_extract_from,
 )
 
 MILESTONE = Feed(
@@ -74,6 +82,8 @@ MILESTONE = Feed(
     snapshot_columns=tuple(D.MILESTONE_SNAPSHOT_COLUMNS),
     coverage=_milestone_coverage,
     fact_table="stop_events",
+    candidates=X.flagged_milestone_candidates,
+    extract_from=X.milestone_extract_from,
 )
 
 FEEDS = {TRACE.name: TRACE, MILESTONE.name: MILESTONE}

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from haulwise import schemas
 from haulwise.functions import columns as C
 from haulwise.operators import delivery as DL
+from haulwise.operators import extract as X
 from haulwise.operators import state as S
 from haulwise.plans.feeds import Feed, prepared_rows
 from haulwise.sources.stores import CursorLog, LedgerStore
@@ -227,6 +228,14 @@ def process_rows(
     return tally(outcomes, [feed.name]).first().asDict()
 
 
+def _write_coverage(build, feed: Feed, run_dir: str) -> None:
+    """Write the coverage diagnostic; a failure is logged and never stops the tick."""
+    try:
+        build().write.parquet(f"{run_dir}/coverage")
+    except Exception:
+        log.warning("coverage diagnostics failed for %s; the tick goes on", feed.name, exc_info=True)
+
+
 def run_tick(
     spark: SparkSession,
     feed: Feed,
@@ -247,13 +256,17 @@ def run_tick(
     ).first()
     lo, hi = win["cursor_start"], win["run_started"]
 
-    if options.coverage and feed.coverage is not None:
-        try:
-            feed.coverage(sources, lo, hi, options.customer_codes).write.parquet(f"{run_dir}/coverage")
-        except Exception:
-            log.warning("coverage diagnostics failed for %s; the tick goes on", feed.name, exc_info=True)
+    if feed.candidates is not None and feed.extract_from is not None:
+        feed.candidates(sources, lo, hi, options.customer_codes).write.parquet(f"{run_dir}/candidates")
+        cands = spark.read.parquet(f"{run_dir}/candidates")
+        if options.coverage:
+            _write_coverage(lambda: X.coverage(cands), feed, run_dir)
+        rows = feed.extract_from(cands, sources)
+    else:
+        if options.coverage and feed.coverage is not None:
+            _write_coverage(lambda: feed.coverage(sources, lo, hi, options.customer_codes), feed, run_dir)
+        rows = feed.extract(sources, lo, hi, options.customer_codes)
 
-    rows = feed.extract(sources, lo, hi, options.customer_codes)
     counts = process_rows(
         spark, feed, prepared_rows(feed, rows), state, run_dir, transport_factory, options, recorded_at
     )
