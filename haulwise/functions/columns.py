@@ -169,3 +169,13 @@ def ntz_lit(value) -> Column:
     """A ``TIMESTAMP_NTZ`` literal that no session time zone can shift."""
     text = to_utc_naive(value).isoformat(sep=" ")
     return F.lit(text).cast("timestamp_ntz")
+
+
+def utc_wall_clock(c) -> Column:
+    """A zoned ``TIMESTAMP`` as its UTC wall-clock ``TIMESTAMP_NTZ``.
+
+    A plain cast would give the wall-clock of the session zone; going through
+    epoch microseconds keeps the instant exact whatever the session zone.
+    """
+    secs = (F.unix_micros(col(c)) / F.lit(1000000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=secs)

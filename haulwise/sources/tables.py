@@ -13,18 +13,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from haulwise import schemas
+from haulwise.functions.columns import utc_wall_clock
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read one Parquet table, forcing the expected column names and types."""
+    """Read one Parquet table, forcing the expected column names and types.
+
+    Missing columns read as NULL.  Zoned timestamps are converted to UTC
+    wall-clock time; naive ones are taken as UTC already.
+    """
     df = spark.read.parquet(path)
     cols = []
-    present = set(df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
     for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        if field.name in types:
+            c = F.col(field.name)
+            if isinstance(types[field.name], T.TimestampType) and isinstance(field.dataType, T.TimestampNTZType):
+                # Zoned instants become UTC wall-clock time, never session-zone time.
+                c = utc_wall_clock(c)
+            cols.append(c.cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)

@@ -119,3 +119,20 @@ def test_ledger_entries_rules(spark):
     assert got["s"]["sent_at_utc"] == D(2026, 4, 25, 3, 5) and got["s"]["failed_at_utc"] is None
     assert len(got["p"]["response_body"]) == 8000 and got["p"]["sent_at_utc"] is None
     assert got["n"]["response_body"] == ""
+
+
+def test_zoned_source_times_become_utc(spark):
+    from haulwise.sources.tables import read_table
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        out = paths.new_run_dir(spark, "test-zoned")
+        spark.sql(
+            "select 1L as commit_seq, 'trace' as pipeline, "
+            "timestamp'2026-11-01 06:30:00.123456Z' as last_synced_at_utc"
+        ).write.parquet(out)
+        (row,) = read_table(spark, out, schemas.SYNC_CURSORS).collect()
+        assert row["last_synced_at_utc"] == D(2026, 11, 1, 6, 30, 0, 123456)
+        assert row["last_run_status"] is None
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
