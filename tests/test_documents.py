@@ -116,3 +116,14 @@ def test_preview_is_the_earliest_row(spark, sf001):
     ex = ST.trace_extract(spark, sf001, "2026-04-24 03:00:00", "2026-04-25 03:00:00")
     earliest = ex.agg(F.min("source_created_at_utc")).first()[0]
     assert p["source_created_at_utc"] == earliest
+
+
+def test_milestone_preview_is_the_earliest_change(spark, sf001):
+    rows = ST.milestone_preview(spark, sf001).collect()
+    ex = ST.milestone_extract(spark, sf001, "2026-04-24 03:00:00", "2026-04-25 03:00:00")
+    if ex.count() == 0:
+        assert rows == []
+        return
+    (p,) = rows
+    assert p["updated_at_utc"] == ex.agg(F.min("updated_at_utc")).first()[0]
+    assert json.loads(p["row_json"])["ship_id"] is not None or p["reason"] == "invalid"
