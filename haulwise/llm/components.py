@@ -116,14 +116,19 @@ def exact_links(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _compared(parts: Iterator[pd.DataFrame], keys: list[str], threshold: float) -> Iterator[pd.DataFrame]:
-    for unit in shingles.grouped(parts, keys):
-        if len(unit) < 2:
-            continue
-        links = shingles.linked([np.frombuffer(x, np.uint64) for x in unit["elements"]], threshold)
-        np.fill_diagonal(links, False)
-        item, block = unit["item"].to_numpy(), unit["block"].to_numpy()
-        near = item[shingles.local_groups(links)]
-        # links inside a block are counted where the block meets itself
-        counted = links if unit["low"].iloc[0] == unit["high"].iloc[0] else links & (block[:, None] != block[None, :])
-        found = pd.DataFrame({"item": item, "near": near, "n_links": counted.sum(axis=1)})
-        yield found[links.any(axis=1)]
+    for piece, unit in shingles.whole_groups(parts, keys):
+        item, block, elements = (piece[k].to_numpy() for k in ("item", "block", "elements"))
+        inside = (piece["low"] == piece["high"]).to_numpy()
+        edges = np.concatenate(([0], np.flatnonzero(np.diff(unit)) + 1, [len(piece)]))
+        near, n_links = item.copy(), np.zeros(len(piece), np.int64)
+        found = np.zeros(len(piece), bool)
+        for a, b in zip(edges[:-1], edges[1:]):
+            if b - a < 2:
+                continue
+            links = shingles.linked([np.frombuffer(x, np.uint64) for x in elements[a:b]], threshold)
+            found[a:b] = links.any(axis=1)
+            if found[a:b].any():
+                near[a:b] = item[a:b][shingles.local_groups(links)]
+                # links inside a block are counted where the block meets itself
+                n_links[a:b] = (links if inside[a] else links & (block[a:b, None] != block[None, a:b])).sum(axis=1)
+        yield pd.DataFrame({"item": item, "near": near, "n_links": n_links})[found]

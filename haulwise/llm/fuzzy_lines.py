@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,13 +10,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from haulwise.llm import shingles
-from haulwise.llm.components import candidate_links, connected_components, exact_links
+from haulwise.llm.components import connected_components, exact_links
 from haulwise.llm.tables import document_key, saved
 
 #: Bytes in a shingle.
 WIDTH = 12
 #: A signature has ``BANDS`` bands of ``ROWS`` hash functions: lines of similarity 0.8 share a band in 99.1 of 100 cases.
 BANDS, ROWS = 12, 5
+#: Neighbours that a line is compared with in a bucket, besides the bucket's first line.
+NEAR = 64
 
 
 def _lines(texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray]:
@@ -43,12 +46,87 @@ def _signed(parts: Iterator[pd.DataFrame], least_bytes: int) -> Iterator[pd.Data
             if not keep.any():
                 continue
             hashes, counts = shingles.character_shingles([x for x, k in zip(flat, keep) if k], WIDTH)
-            signs = shingles.signatures(hashes, counts, BANDS * ROWS).astype(np.uint16)
+            signs = shingles.signatures(hashes, counts, BANDS * ROWS).astype(np.uint8)
             yield pd.DataFrame({
                 "item": item[keep], "place": place[keep], "line": _line_keys(hashes, counts), "signature": [x.tobytes() for x in signs]
             })
 
 
+def _banded(parts: Iterator[pd.DataFrame], n_parts: int) -> Iterator[pd.DataFrame]:
+    """Packs a key, a sketch and the line for every band; equal keys meet in one part.
+
+    The sketch has four bits of each of eight hash functions of later bands.
+    """
+    for lines in parts:
+        signs = np.frombuffer(b"".join(lines["signature"]), np.uint8).reshape(-1, BANDS * ROWS)
+        keys, sketches = [], []
+        for band in range(BANDS):
+            key, sketch = np.full(len(signs), band, np.uint64), np.zeros(len(signs), np.uint32)
+            for row in range(ROWS):
+                key = key * np.uint64(256) + signs[:, band * ROWS + row]
+            for k in range(8):
+                sketch = sketch * np.uint32(16) + signs[:, ((band + 1) * ROWS + k) % (BANDS * ROWS)] % 16
+            keys.append(shingles.mixed(key))
+            sketches.append(sketch)
+        key, sketch, line = np.concatenate(keys), np.concatenate(sketches), np.tile(lines["line"].to_numpy(), BANDS)
+        part = ((key >> np.uint64(32)) % np.uint64(n_parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        key, sketch, line, part = key[order].astype(np.uint32), sketch[order], line[order], part[order]
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+        pieces = [(int(part[a]), key[a:b].tobytes(), sketch[a:b].tobytes(), line[a:b].tobytes()) for a, b in zip(cuts, cuts[1:]) if b > a]
+        yield pd.DataFrame(pieces, columns=["part", "key", "sketch", "line"])
+
+
+def _band_links(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links lines of a bucket whose sketches agree in three places or more.
+
+    Each line meets its neighbours in the bucket and the bucket's first line.
+    A pair that earlier links already connect is not reported again.
+    """
+    for part in shingles.grouped(parts, ["part"]):
+        key, sketch = (np.frombuffer(b"".join(part[k]), np.uint32) for k in ("key", "sketch"))
+        line = np.frombuffer(b"".join(part["line"]), np.int64)
+        order = np.lexsort((line, key))
+        key, sketch, line = key[order], sketch[order], line[order]
+        label, low = np.arange(len(key)), np.arange(len(key))
+        first = np.searchsorted(key, key)
+
+        def linked(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+            differ = sketch[a] ^ sketch[b]
+            differ |= differ >> 1
+            differ |= differ >> 2
+            close = (np.bitwise_count(differ & np.uint32(0x11111111)) <= 5) & (label[a] != label[b])
+            a, b = a[close], b[close]
+            label[b] = label[a]
+            return pd.DataFrame({"a": line[a], "b": line[b]})
+
+        for apart in range(1, NEAR):
+            low = low[: np.searchsorted(low, len(key) - apart)]
+            low = low[key[low] == key[low + apart]]
+            if not len(low):
+                break
+            yield linked(low, low + apart)
+        far = np.flatnonzero(np.arange(len(key)) - first >= NEAR)
+        yield linked(first[far], far)
+
+
+def _agreeing(parts: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
+    for part in parts:
+        one, two = (np.frombuffer(b"".join(part[k]), np.uint8).reshape(-1, BANDS * ROWS) for k in ("sign_a", "sign_b"))
+        yield part.loc[(one == two).mean(axis=1) >= least, ["a", "b"]]
+
+
+def _candidates(lines: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between lines that share a band and whose signatures agree nearly as often as ``threshold``."""
+    n_parts = 4 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    banded = lines.select("line", "signature").mapInPandas(lambda b: _banded(b, n_parts), "part long, key binary, sketch binary, line binary")
+    links = banded.repartition("part").sortWithinPartitions("part").mapInPandas(_band_links, "a long, b long").where("a <> b").distinct()
+    signature = lambda end: lines.select(F.col("line").alias(end), F.col("signature").alias(f"sign_{end}"))
+    # an estimate is rarely more than four deviations too low
+    least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / (BANDS * ROWS))
+    return links.join(signature("a"), "a").join(signature("b"), "b").mapInPandas(lambda b: _agreeing(b, least), "a long, b long")
+
+
 def _elements(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
         first = 0
@@ -73,10 +151,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_bytes: int = 4
     others, the first stays: that of the lowest doc_id, and the first there.
     Lines under ``least_bytes`` bytes are never removed.
 
-    Returns item (a key of id and text), and ``repeats``: the places of such
-    lines, from 0.  Documents without any have no row, so null and empty
-    texts have none.  Rows that repeat id and text count as one document.  A
-    null doc_id comes last.
+    Returns item (a key of id and text), doc_id and ``repeats``: the places of
+    such lines, from 0.  Null and empty texts have none.  Rows that repeat id
+    and text count as one document and give one row.  A null doc_id comes
+    last.
     """
     keyed = docs.select(document_key().alias("item"), "doc_id", F.lower("text").alias("text"))
     signed = saved(
@@ -84,11 +162,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_bytes: int = 4
     )
     lines = saved(signed.groupBy("line").agg(F.min(F.struct("item", "place")).alias("at"), F.first("signature").alias("signature")), "distinct-lines")
 
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.substring("signature", b * 2 * ROWS + 1, F.lit(2 * ROWS)))))
-    banded = lines.select(F.col("line").alias("item"), band.alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("item").alias("lowest")).where("n > 1")
-    signatures = lines.select(F.col("line").alias("item"), "signature")
-    near = connected_components(candidate_links(banded.join(shared, "bucket"), signatures, threshold, BANDS * ROWS))
+    near = connected_components(_candidates(lines, threshold))
 
     wanted = (
         near.join(lines, near["item"] == lines["line"])
@@ -100,11 +174,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_bytes: int = 4
     found = exact_links(members, threshold).select(F.col("item").alias("a"), F.col("near").alias("b"))
     groups = connected_components(found).select(F.col("item").alias("line"), "component")
 
-    ids = keyed.select("item", "doc_id").distinct()
+    ids = saved(keyed.select("item", "doc_id").distinct(), "documents")
     placed = signed.select("item", "place", "line").distinct().join(ids, "item").join(groups, "line", "left")
     placed = saved(placed.select("item", "place", F.struct(F.col("doc_id").isNull(), "doc_id", "item", "place").alias("order"), F.coalesce("component", "line").alias("same")), "placed-lines")
     firsts = placed.groupBy("same").agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return placed.join(firsts, "same").where("order <> first").groupBy("item").agg(F.sort_array(F.collect_list("place")).alias("repeats"))
+    repeats = placed.join(firsts, "same").where("order <> first").groupBy("item").agg(F.sort_array(F.collect_list("place")).alias("repeats"))
+    return ids.join(repeats, "item", "left").select("item", "doc_id", F.coalesce("repeats", F.array().cast("array<int>")).alias("repeats"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -112,7 +187,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A document of which no word is left goes; one that had none before stays.
     """
-    found = repeated_lines(docs).withColumnRenamed("item", "_item").withColumnRenamed("repeats", "_repeats")
+    found = repeated_lines(docs).where(F.size("repeats") > 0).select(F.col("item").alias("_item"), F.col("repeats").alias("_repeats"))
     rest = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> not array_contains(_repeats, i)), '\\n')")
     return (
         docs.withColumn("_item", document_key())

@@ -20,7 +20,6 @@ from haulwise.llm import (
     toxicity,
     url_rules,
 )
-from haulwise.llm.tables import document_key
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -72,10 +71,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the places of lines that repeat an earlier line exactly or nearly."""
-    docs = _table(spark, sf_dir, "documents")
-    found = fuzzy_lines.repeated_lines(docs)
-    repeats = F.coalesce("repeats", F.array().cast("array<int>"))
-    return docs.select("doc_id", document_key().alias("item")).join(found, "item", "left").select("doc_id", F.size(repeats).alias("n_repeats"), repeats.alias("repeats"))
+    found = fuzzy_lines.repeated_lines(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.size("repeats").alias("n_repeats"), "repeats")
 
 
 def _held_out(folds: int, fold: int):

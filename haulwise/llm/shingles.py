@@ -95,12 +95,16 @@ def signatures(hashes: np.ndarray, counts: np.ndarray, functions: int) -> np.nda
 
 
 def linked(sets: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Matrix of the pairs of sets whose Jaccard similarity is at least ``threshold``.
+    """Matrix of the pairs of different sets whose Jaccard similarity is at least ``threshold``.
 
     Counts common elements by products of 0/1 matrices, some columns at a time.
     Elements of a single set only count for its size.
     """
     n, sizes = len(sets), np.array([len(s) for s in sets], np.float32)
+    if n == 2:
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        near = common > 0 and common >= threshold * (sizes.sum() - common) - 1e-3
+        return np.array([[False, near], [near, False]])
     owner = np.repeat(np.arange(n), sizes.astype(np.int64))
     value, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times > 1
@@ -116,7 +120,9 @@ def linked(sets: list[np.ndarray], threshold: float) -> np.ndarray:
         part[owner[a:b], column[a:b] - first] = 1
         common += part @ part.T
     # integer comparison of intersection and union, exact for the sizes that fit in float32
-    return (common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3) & (common > 0)
+    links = (common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3) & (common > 0)
+    np.fill_diagonal(links, False)
+    return links
 
 
 def local_groups(links: np.ndarray) -> np.ndarray:
