@@ -84,8 +84,8 @@ def _agreeing(parts: Iterator[pd.DataFrame], least: float, functions: int) -> It
             low = low[bucket[low] == bucket[low + apart]]
             fresh = low[label[low] != label[low + apart]]
             fresh = fresh[(signs[fresh] == signs[fresh + apart]).mean(axis=1) >= least]
-            label[fresh + apart] = label[fresh]
             if len(fresh):
+                shingles.join_groups(label, fresh, fresh + apart)
                 yield pd.DataFrame({"a": item[fresh], "b": item[fresh + apart]})
 
 

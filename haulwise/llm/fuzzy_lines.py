@@ -78,7 +78,7 @@ def _banded(parts: Iterator[pd.DataFrame], n_parts: int) -> Iterator[pd.DataFram
 
 
 def _band_links(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links lines of a bucket whose sketches agree in three places or more.
+    """Links lines of a bucket whose sketches agree in four places or more.
 
     Each line meets its neighbours in the bucket and the bucket's first line.
     A pair that earlier links already connect is not reported again.
@@ -95,9 +95,10 @@ def _band_links(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             differ = sketch[a] ^ sketch[b]
             differ |= differ >> 1
             differ |= differ >> 2
-            close = (np.bitwise_count(differ & np.uint32(0x11111111)) <= 5) & (label[a] != label[b])
+            close = (np.bitwise_count(differ & np.uint32(0x11111111)) <= 4) & (label[a] != label[b])
             a, b = a[close], b[close]
-            label[b] = label[a]
+            if len(a):
+                shingles.join_groups(label, a, b)
             return pd.DataFrame({"a": line[a], "b": line[b]})
 
         for apart in range(1, NEAR):
@@ -120,7 +121,8 @@ def _candidates(lines: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between lines that share a band and whose signatures agree nearly as often as ``threshold``."""
     n_parts = 4 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     banded = lines.select("line", "signature").mapInPandas(lambda b: _banded(b, n_parts), "part long, key binary, sketch binary, line binary")
-    links = banded.repartition("part").sortWithinPartitions("part").mapInPandas(_band_links, "a long, b long").where("a <> b").distinct()
+    links = banded.repartition("part").sortWithinPartitions("part").mapInPandas(_band_links, "a long, b long")
+    links = saved(links.where("a <> b").distinct(), "line-candidates")
     signature = lambda end: lines.select(F.col("line").alias(end), F.col("signature").alias(f"sign_{end}"))
     # an estimate is rarely more than four deviations too low
     least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / (BANDS * ROWS))

@@ -92,7 +92,9 @@ def _runs(texts: list[bytes], doc: np.ndarray, tag: np.ndarray, length: int) ->
 
 
 def _order(x: np.ndarray) -> np.ndarray:
-    return x[np.lexsort((x["at"], x["doc"], x["run"], x["gram"]))]
+    """The rows by name, then by place in the corpus; a row given twice counts once."""
+    x = x[np.lexsort((x["at"], x["doc"], x["run"], x["gram"]))]
+    return x[_first(x, ["gram", "run", "doc", "at"])]
 
 
 def _first(x: np.ndarray, names: list[str]) -> np.ndarray:

@@ -137,6 +137,14 @@ def local_groups(links: np.ndarray) -> np.ndarray:
         label = new
 
 
+def join_groups(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Notes links between rows ``a`` and ``b`` in ``label``, which names a connected row for each row."""
+    one, two = label[a], label[b]
+    np.minimum.at(label, np.maximum(one, two), np.minimum(one, two))
+    while (label[label] != label).any():
+        label[:] = label[label]
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
     """Rows of a partition sorted by ``by``, in pieces that cut no group, each with the number of its row's group."""
     rest = None

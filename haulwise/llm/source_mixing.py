@@ -54,7 +54,8 @@ def mix_sources(
     more or less likely than others of its source.
 
     A document's expected copies are its preference scaled to its source's
-    target, ``max_copies`` at most.  The whole part is certain.  For the rest,
+    target, between the whole copies that the target has of every document
+    and one more.  The whole part is certain.  For the rest,
     documents are ranked by random odds divided by the odds of their
     fractional part (Pareto order sampling), and those first in rank get one
     more copy until the source's target is reached, to the nearest document.
@@ -82,7 +83,9 @@ def mix_sources(
     targets = saved(water_fill(totals, budget_ratio, max_copies), "mix-targets").withColumnRenamed("source", "of_source")
 
     u = (F.pmod("draw", F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    expected = F.least(F.lit(float(max_copies)), F.try_divide(F.col("target") * F.col("preference"), F.col("preferred_size")))
+    whole = F.floor(F.try_divide(F.col("target"), F.col("source_size")))
+    preferred = F.try_divide(F.col("target") * F.col("preference"), F.col("preferred_size"))
+    expected = F.least(F.lit(float(max_copies)), whole + 1, F.greatest(whole, preferred))
     # kept off 0 and 1, where odds are not finite
     inclusion = F.greatest(F.lit(0.01), F.least(F.lit(0.99), F.col("expected") - F.col("certain")))
     ranked = (
