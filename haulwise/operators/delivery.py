@@ -22,6 +22,7 @@ Execution model
 
 from __future__ import annotations
 
+import http.client
 import random
 import time
 from dataclasses import dataclass, field
@@ -85,7 +86,7 @@ def post_with_retry(
     for attempt in range(1, policy.max_attempts + 1):
         try:
             reply = transport.post(endpoint, body, key, attempt)
-        except OSError as exc:
+        except (OSError, http.client.HTTPException) as exc:
             reply = Reply(None, f"{type(exc).__name__}: {exc}")
         status = classify(reply.code)
         last_body = reply.body

@@ -27,7 +27,7 @@ class Feed:
     * ``extract(sources, lo, hi, codes)`` returns the window's rows;
     * ``transform(rows)`` adds ``reason``, ``natural_key`` and ``payload_json``
       (and may add more), keeping one row per input row;
-    * ``order_ts`` orders sends within a Ship ID and picks the first row of a
+    * ``order_ts`` picks the first row of a
       repeated key; ``group_col`` is the Ship ID column;
     * ``coverage(sources, lo, hi, codes)`` is an optional one-row diagnostic;
     * optionally ``candidates(sources, lo, hi, codes)`` gives the window's
@@ -48,6 +48,8 @@ class Feed:
     fact_table: str = "tracking_updates"
     candidates: Optional[Extract] = None
     extract_from: Optional[Callable[[DataFrame, FreightSources], DataFrame]] = None
+    #: document time, which orders sends within a Ship ID; ``order_ts`` if empty
+    send_ts: str = ""
 
 
 def _trace_coverage(src, lo, hi, codes):
@@ -84,6 +86,7 @@ MILESTONE = Feed(
     fact_table="stop_events",
     candidates=X.flagged_milestone_candidates,
     extract_from=X.milestone_extract_from,
+    send_ts="actual_event_at_utc",
 )
 
 FEEDS = {TRACE.name: TRACE, MILESTONE.name: MILESTONE}
@@ -97,6 +100,7 @@ def prepared_rows(feed: Feed, rows: DataFrame) -> DataFrame:
         F.lit(feed.name).alias("pipeline"),
         F.col(feed.group_col).cast("string").alias("group_key"),
         F.col(feed.order_ts).alias("order_ts"),
+        F.col(feed.send_ts or feed.order_ts).alias("send_ts"),
         "reason", "natural_key", "payload_json",
         D.snapshot_json(docs, list(feed.snapshot_columns)).alias("row_json"),
     )

@@ -51,6 +51,8 @@ def main(argv=None) -> int:
     args = ap.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"haulwise-{args.job}").getOrCreate()
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{args.state.rstrip('/')}/work")
     state = State.at(
         spark, args.state,
         ledger_base=table_path(args.sources, "delivery_ledger"),

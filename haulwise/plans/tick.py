@@ -181,7 +181,7 @@ def deliver_rows(rows: DataFrame, feed: Feed, transport_factory, options: TickOp
     """Lazy delivery of rows planned for sending (one per key)."""
     to_send = rows.select(
         "pipeline", "natural_key", "payload_json",
-        F.col("group_key").alias("load_number"), "order_ts",
+        F.col("group_key").alias("load_number"), F.col("send_ts").alias("order_ts"),
     )
     return DL.deliver(
         to_send, feed.endpoint, transport_factory,
