@@ -7,21 +7,25 @@ job.  Instead the IANA database is expanded into a table of intervals
     (zone, year, valid_from, valid_to, abbreviation, offset_minutes)
 
 with one row for every stretch of constant offset and abbreviation in each
-calendar year of a stated range.  Rows are labelled by a broadcast equi-join
-on ``(zone, year(ts))`` plus ``valid_from <= ts < valid_to``, so each row
-probes only the few intervals of its own zone and year.
+calendar year.  Rows are labelled by a broadcast equi-join on zone and year
+plus ``valid_from <= ts < valid_to``, so each row probes only the few
+intervals of its own zone and year.
+
+The table serves any date.  No zone changed before its first year, and after
+its last one every zone follows a yearly rule without end.  Such a rule
+depends only on the weekday of 1 January and on the leap day, so a later date
+is looked up in a year of the table that agrees in both.
 
 The table is built on the executors (one task per zone and year) from Python's
-``zoneinfo``, written once under the checkpoint folder and reused.  Its size
-depends only on the zone count and the year range, never on the data, which is
-what makes broadcasting it safe.
+``zoneinfo``, written once under the checkpoint folder and reused.  It has the
+same size for any data, which is what makes broadcasting it safe.
 """
 
 from __future__ import annotations
 
 import hashlib
 import zoneinfo
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,13 +35,9 @@ from pyspark.sql import types as T
 from haulwise import paths
 from haulwise.functions import columns as C
 
-DEFAULT_FIRST_YEAR = 1995
-DEFAULT_LAST_YEAR = 2045
-
-# Upper bound on intervals per zone and year used to check the broadcast size:
-# no zone in the database changes offset or abbreviation more than a handful
-# of times in one year.
-_MAX_INTERVALS_PER_ZONE_YEAR = 8
+FIRST_YEAR = 1840
+#: The last 28 years have every kind of year: all weekdays of 1 January, with and without a leap day.
+LAST_YEAR = 2128
 
 ZONE_TABLE_SCHEMA = T.StructType([
     T.StructField("tz_zone", T.StringType(), False),
@@ -48,7 +48,7 @@ ZONE_TABLE_SCHEMA = T.StructType([
     T.StructField("tz_offset_minutes", T.IntegerType(), False),
 ])
 
-_cache: dict[tuple, str] = {}
+_cache: dict[str, str] = {}
 
 
 def zone_names() -> list[str]:
@@ -66,40 +66,36 @@ def _fingerprint(names: list[str]) -> str:
 
 
 def _intervals(pdf_iter):
-    """mapInPandas body: expand (zone, year) rows into constant intervals."""
-    week = 7 * 86400
+    """mapInPandas body: expand (zone, year) rows into constant intervals.
+
+    Looks at every day: some places kept summer time for under a week.
+    """
+    day = 86400
 
     def state(tz, t):
         d = datetime.fromtimestamp(t, tz)
-        return int(d.utcoffset().total_seconds()) // 60, d.tzname() or "UTC"
+        return d.utcoffset(), d.tzname()
 
     for pdf in pdf_iter:
         out = []
         for name, year in zip(pdf["tz_zone"], pdf["tz_year"]):
             tz = zoneinfo.ZoneInfo(name)
-            lo = int(datetime(int(year), 1, 1, tzinfo=timezone.utc).timestamp())
-            hi = int(datetime(int(year) + 1, 1, 1, tzinfo=timezone.utc).timestamp())
-            start, cur = lo, state(tz, lo)
-            t = lo
-            while t < hi:
-                t2 = min(t + week, hi - 1)
-                s2 = state(tz, t2)
-                if s2 != cur:
-                    a, b = t, t2
-                    while b - a > 1:
-                        m = (a + b) // 2
-                        if state(tz, m) == cur:
-                            a = m
-                        else:
-                            b = m
-                    out.append((name, int(year), start, b, cur[1], cur[0]))
-                    start, cur = b, state(tz, b)
-                    t = b
+            start = int(datetime(int(year), 1, 1, tzinfo=timezone.utc).timestamp())
+            end = int(datetime(int(year) + 1, 1, 1, tzinfo=timezone.utc).timestamp())
+            now = state(tz, start)
+            for t in range(start, end, day):
+                later = min(t + day, end - 1)
+                if (then := state(tz, later)) == now:
                     continue
-                if t2 >= hi - 1:
-                    break
-                t = t2
-            out.append((name, int(year), start, hi, cur[1], cur[0]))
+                while later - t > 1:
+                    middle = (t + later) // 2
+                    if state(tz, middle) == now:
+                        t = middle
+                    else:
+                        later = middle
+                out.append((name, int(year), start, later, now[1] or "UTC", now[0] // timedelta(minutes=1)))
+                start, now = later, then
+            out.append((name, int(year), start, end, now[1] or "UTC", now[0] // timedelta(minutes=1)))
         res = pd.DataFrame(
             out,
             columns=["tz_zone", "tz_year", "f", "t", "tz_abbreviation", "tz_offset_minutes"],
@@ -111,21 +107,17 @@ def _intervals(pdf_iter):
         yield res[[f.name for f in ZONE_TABLE_SCHEMA.fields]]
 
 
-def zone_table(
-    spark: SparkSession,
-    first_year: int = DEFAULT_FIRST_YEAR,
-    last_year: int = DEFAULT_LAST_YEAR,
-) -> DataFrame:
-    """The interval table for ``first_year`` to ``last_year`` inclusive."""
+def zone_table(spark: SparkSession) -> DataFrame:
+    """The interval table for ``FIRST_YEAR`` to ``LAST_YEAR`` inclusive."""
     names = zone_names()
-    key = (spark.sparkContext.applicationId, first_year, last_year)
+    key = spark.sparkContext.applicationId
     path = _cache.get(key)
     if path is None or not paths.is_committed(spark, path):
         fp = _fingerprint(names)
-        path = f"{paths.checkpoint_root(spark)}/haulwise/zones-{fp}-{first_year}-{last_year}"
+        path = f"{paths.checkpoint_root(spark)}/haulwise/zones-{fp}-{FIRST_YEAR}-{LAST_YEAR}"
         if not paths.is_committed(spark, path):
             grid = spark.createDataFrame(
-                [(n, y) for n in names for y in range(first_year, last_year + 1)],
+                [(n, y) for n in names for y in range(FIRST_YEAR, LAST_YEAR + 1)],
                 "tz_zone string, tz_year int",
             )
             n_tasks = max(1, spark.sparkContext.defaultParallelism) * 4
@@ -139,8 +131,16 @@ def zone_table(
     return spark.read.schema(ZONE_TABLE_SCHEMA).parquet(path)
 
 
-def zone_table_row_bound(first_year: int, last_year: int) -> int:
-    return len(zone_names()) * (last_year - first_year + 1) * _MAX_INTERVALS_PER_ZONE_YEAR
+def _years_ahead(ts: Column) -> Column:
+    """Years from ``ts`` to a year of the table whose labels fall on the same days."""
+    year = F.year(ts)
+    kind = F.dayofweek(F.make_date(year, F.lit(1), F.lit(1))) * 1000 + F.dayofyear(F.make_date(year, F.lit(12), F.lit(31)))
+    alike = {}
+    for y in range(LAST_YEAR - 27, LAST_YEAR + 1):
+        weekday = date(y, 1, 1).isoweekday() % 7 + 1
+        alike[weekday * 1000 + date(y, 12, 31).timetuple().tm_yday] = y
+    years = F.create_map(*[F.lit(x) for pair in alike.items() for x in pair])
+    return F.when(year > LAST_YEAR, F.element_at(years, kind) - year).otherwise(F.greatest(F.lit(0), FIRST_YEAR - year))
 
 
 def offset_text(minutes, exact: bool = False) -> Column:
@@ -168,31 +168,26 @@ def with_time_labels(
     ts: str,
     zone: str,
     *,
-    first_year: int = DEFAULT_FIRST_YEAR,
-    last_year: int = DEFAULT_LAST_YEAR,
     exact_offsets: bool = False,
 ) -> DataFrame:
-    """Add date_time, key_time, zone_ok, zone_in_range, zone_code, zone_offset.
+    """Add date_time, key_time, zone_ok, zone_code, zone_offset.
 
     * NULL zone: code 'UTC', offset 'UTC+0'.
     * A zone that is not an exact database name ('' and 'CST' included):
       ``zone_ok`` false and NULL labels.
-    * A database zone at an instant outside the table's year range:
-      ``zone_in_range`` false and NULL labels.
     """
     spark = df.sparkSession
-    table = zone_table(spark, first_year, last_year)
-    if zone_table_row_bound(first_year, last_year) <= 5_000_000:
-        table = F.broadcast(table)
+    table = F.broadcast(zone_table(spark))
     names = zone_names()
     z = F.col(zone)
     t = F.col(ts)
+    looked_up = t + F.make_ym_interval(_years_ahead(t))
     labelled = df.join(
         table,
         (z == F.col("tz_zone"))
-        & (F.year(t) == F.col("tz_year"))
-        & (F.col("tz_from") <= t)
-        & (t < F.col("tz_to")),
+        & (F.year(looked_up) == F.col("tz_year"))
+        & (F.col("tz_from") <= looked_up)
+        & (looked_up < F.col("tz_to")),
         "left",
     )
     known = z.isin(names)
@@ -201,7 +196,6 @@ def with_time_labels(
         labelled.withColumn("date_time", C.zulu_datetime(t))
         .withColumn("key_time", C.key_time(t))
         .withColumn("zone_ok", z.isNull() | known)
-        .withColumn("zone_in_range", z.isNull() | t.isNull() | matched | ~known)
         .withColumn(
             "zone_code",
             F.when(z.isNull(), F.lit("UTC")).when(matched, F.col("tz_abbreviation")),

@@ -6,7 +6,6 @@ the caller can route rows by ``reason``:
 * ``invalid``  - the Ship ID is NULL or '' (not stripped) or the time is NULL;
 * ``bad_zone`` - the zone is not an exact IANA database name ('' and 'CST'
   included), so no abbreviation or offset exists;
-* ``zone_range`` - a database zone at an instant outside the zone table;
 * NULL - the row becomes a document; only then are key and document set.
 
 Documents are built as structs and serialised with ``to_json``, which leaves
@@ -15,6 +14,7 @@ out NULL fields at every depth, so optional keys are omitted, never null.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +62,6 @@ def _reason(ship_id: str, ts: str) -> Column:
     return (
         F.when(invalid, F.lit("invalid"))
         .when(~F.col("zone_ok"), F.lit("bad_zone"))
-        .when(~F.col("zone_in_range"), F.lit("zone_range"))
     )
 
 
@@ -227,6 +226,23 @@ def time_labels(facts: DataFrame, id_col: str, ts: str, zone: str) -> DataFrame:
     )
 
 
+def labels_outside_years(facts: dict[str, tuple[DataFrame, str, str, str]], first_year: int, last_year: int) -> DataFrame:
+    """Time labels of facts in a valid zone dated before ``first_year`` or after ``last_year``.
+
+    ``facts`` maps a table's name to its rows and the names of its id, time and
+    zone columns.  Such dates mostly come from a device's wrong clock.
+    """
+    parts = []
+    for name, (rows, id_col, ts, zone) in facts.items():
+        far = rows.where(F.col(zone).isNotNull() & ~F.year(ts).between(first_year, last_year))
+        one = far.dropDuplicates([id_col]).select(
+            F.lit(name).alias("source_table"), F.col(id_col).alias("row_id"), F.col(ts).alias("event_at_utc"), F.col(zone).alias("zone")
+        )
+        parts.append(one)
+    labelled = zones.with_time_labels(reduce(DataFrame.unionByName, parts), "event_at_utc", "zone")
+    return labelled.where("zone_ok").select("source_table", "row_id", "event_at_utc", "zone", "zone_code", "zone_offset")
+
+
 def quarantine(documents: DataFrame, id_col: str, zone_col: str) -> DataFrame:
     """Rows that cannot become documents, with the reason."""
     return documents.where(F.col("reason").isNotNull()).select(

@@ -127,6 +127,17 @@ def stop_event_time_labels(spark, folder):
     )
 
 
+def zone_range_rows(spark, folder, first_year=1995, last_year=2045):
+    """Pings, stored pings and stop events with unlikely years, and the labels that they carry."""
+    src = sources(spark, folder)
+    ping = ("source_created_at_utc", "source_created_at_timezone")
+    return D.labels_outside_years({
+        "tracking_updates": (src.tracking_updates, "tracking_update_id", *ping),
+        "device_backlog": (read_named(spark, folder, "device_backlog"), "backlog_ping_id", *ping),
+        "stop_events": (src.stop_events, "stop_event_id", "actual_event_at_utc", "actual_timezone"),
+    }, first_year, last_year)
+
+
 def stop_event_codes(spark, folder):
     src = sources(spark, folder)
     return D.stop_event_codes(src.stop_events, src.route_stops)

@@ -92,7 +92,18 @@ RUN_RESULT = _schema(
     ("window_hours", T.DoubleType()),
 )
 
+DEVICE_BACKLOG = T.StructType([
+    T.StructField("backlog_ping_id", T.LongType()),
+    T.StructField("route_id", T.LongType()),
+    T.StructField("current_location_latitude", T.DecimalType(9, 6)),
+    T.StructField("current_location_longitude", T.DecimalType(9, 6)),
+    T.StructField("source_created_at_utc", T.TimestampNTZType()),
+    T.StructField("source_created_at_timezone", T.StringType()),
+    T.StructField("uploaded_at_utc", T.TimestampNTZType()),
+])
+
 SOURCE_SCHEMAS = {
+    "device_backlog": DEVICE_BACKLOG,
     "freight_orders": FREIGHT_ORDERS,
     "order_references": ORDER_REFERENCES,
     "routes": ROUTES,

@@ -3,14 +3,20 @@
 Plain Parquet has no MERGE or DELETE, so both stores are logs:
 
 * a read-only **base** table (for example the ledger a warehouse exported),
-* **batches** appended under ``<root>/batches/seq-<n>``, one per commit,
+* **batches** appended under ``<root>/batches/``, one folder per commit,
 * for the ledger, **snapshots** under ``<root>/snapshots/`` written by a purge
-  or compaction; a snapshot replaces the base and every batch it covers.
-
-Readers union what is live and resolve the current version per key, so a
-writer that dies midway leaves earlier commits intact (a batch only counts
-once its ``_SUCCESS`` marker exists).  One writer per pipeline is assumed, as
-for any cursor-based export.  Nothing is ever deleted or overwritten in place.
+  or compaction.  A snapshot replaces the base and exactly those batches that
+  were read for it, which it lists under ``<root>/covered/``.
+
+Readers union what is live and resolve the current version per key.  A folder
+only counts once its ``_SUCCESS`` marker exists, so a writer that dies midway
+leaves earlier commits intact.  Nothing is ever deleted or overwritten.
+
+Several feeds and a purge may write at the same time.  Folder names are
+unique, and commit numbers only order the versions of one pipeline, so two
+feeds may take the same number.  A batch that arrives while a purge runs stays
+live beside the new snapshot.  One writer per pipeline and one purge at a time
+are assumed.
 """
 
 from __future__ import annotations
@@ -34,59 +40,36 @@ class _AppendLog:
         # A first deployment may have no exported ledger or cursor log yet.
         self._base = base if base and paths.exists(spark, base) else None
 
-    # -- layout ---------------------------------------------------------------
-    def _batch_dir(self, seq: int) -> str:
-        return f"{self.root}/batches/seq-{seq:015d}"
-
-    def _batches(self, above: int = -1) -> list[tuple[int, str]]:
-        out = []
-        for name in paths.list_dirs(self.spark, f"{self.root}/batches"):
-            if not name.startswith("seq-"):
-                continue
-            seq = int(name[4:])
-            path = f"{self.root}/batches/{name}"
-            if seq > above and paths.is_committed(self.spark, path):
-                out.append((seq, path))
-        return sorted(out)
+    def _batches(self) -> list[str]:
+        """Names of all batch folders, unfinished ones included."""
+        return [n for n in paths.list_dirs(self.spark, f"{self.root}/batches") if n.startswith("seq-")]
+
+    def _replaced(self) -> tuple[str | None, set[str]]:
+        """The table that stands for older rows, and the batches that it covers."""
+        return self._base, set()
+
+    def _live(self) -> tuple[DataFrame, set[str]]:
+        """Every live row, and the names of all batches that these rows stand for."""
+        # batches first: one that a later snapshot covers is then never left out
+        names = self._batches()
+        base, covered = self._replaced()
+        fresh = [n for n in names if n not in covered and paths.is_committed(self.spark, f"{self.root}/batches/{n}")]
+        rows = self.spark.createDataFrame([], self.schema) if base is None else read_table(self.spark, base, self.schema)
+        if fresh:
+            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(*[f"{self.root}/batches/{n}" for n in fresh]))
+        return rows, covered | set(fresh)
 
-    def _base_and_floor(self) -> tuple[str | None, int]:
-        return self._base, -1
+    def read(self) -> DataFrame:
+        """Every live row: base (or latest snapshot) plus the batches that it does not cover."""
+        return self._live()[0]
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
+    def _next_seq(self, highest: int | None) -> int:
+        """A commit number above ``highest`` and above every batch so far, purged ones included."""
+        return max([-1 if highest is None else highest, *(int(n.split("-")[1]) for n in self._batches())]) + 1
 
-    def read(self) -> DataFrame:
-        """Every live row: base (or latest snapshot) plus later batches."""
-        base, floor = self._base_and_floor()
-        parts = [b for _, b in self._batches(floor)]
-        frames = []
-        if base is not None:
-            frames.append(read_table(self.spark, base, self.schema))
-        if parts:
-            frames.append(self.spark.read.schema(self.schema).parquet(*parts))
-        if not frames:
-            return self._empty()
-        df = frames[0]
-        for f in frames[1:]:
-            df = df.unionByName(f)
-        return df
-
-    def _seq_floor(self) -> int:
-        """Lowest commit number still free by the folder layout alone."""
-        floor = self._base_and_floor()[1]
-        for name in paths.list_dirs(self.spark, f"{self.root}/batches"):
-            if name.startswith("seq-"):
-                floor = max(floor, int(name[4:]))
-        return floor + 1
-
-    def next_seq(self) -> int:
-        m = self.read().agg(F.max("commit_seq")).first()[0]
-        return max(self._seq_floor(), 0 if m is None else int(m) + 1)
-
-    def _write_batch(self, df: DataFrame, seq: int) -> str:
-        path = self._batch_dir(seq)
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-        return path
+    def _write_batch(self, df: DataFrame, seq: int) -> None:
+        path = f"{self.root}/batches/seq-{seq:015d}-{uuid.uuid4().hex[:12]}"
+        df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
 
 
 class CursorLog(_AppendLog):
@@ -101,7 +84,7 @@ class CursorLog(_AppendLog):
         """Append one commit for ``pipeline``; returns its commit_seq."""
         from haulwise.functions.columns import to_utc_naive
 
-        seq = self.next_seq()
+        seq = self._next_seq(self.read().agg(F.max("commit_seq")).first()[0])
         row = [(seq, pipeline, to_utc_naive(last_synced_at), status, to_utc_naive(run_at))]
         df = self.spark.createDataFrame(row, self.schema).coalesce(1)
         self._write_batch(df, seq)
@@ -113,23 +96,17 @@ class LedgerStore(_AppendLog):
 
     schema = schemas.DELIVERY_LEDGER
 
-    def _snapshots(self) -> list[tuple[int, str]]:
-        out = []
-        for name in paths.list_dirs(self.spark, f"{self.root}/snapshots"):
-            if not name.startswith("covers-"):
-                continue
-            covered = int(name.split("-")[1])
-            path = f"{self.root}/snapshots/{name}"
-            if paths.is_committed(self.spark, path):
-                out.append((covered, path))
-        return sorted(out)
-
-    def _base_and_floor(self) -> tuple[str | None, int]:
-        snaps = self._snapshots()
-        if snaps:
-            covered, path = snaps[-1]
-            return path, covered
-        return self._base, -1
+    def _snapshots(self) -> list[str]:
+        """Names of finished snapshots, oldest first."""
+        names = paths.list_dirs(self.spark, f"{self.root}/snapshots")
+        return [n for n in names if n.startswith("snap-") and paths.is_committed(self.spark, f"{self.root}/snapshots/{n}")]
+
+    def _replaced(self) -> tuple[str | None, set[str]]:
+        snapshots = self._snapshots()
+        if not snapshots:
+            return self._base, set()
+        covered = self.spark.read.schema("batch string").parquet(f"{self.root}/covered/{snapshots[-1]}")
+        return f"{self.root}/snapshots/{snapshots[-1]}", {row["batch"] for row in covered.collect()}  # one name per commit
 
     def current(self) -> DataFrame:
         return state.ledger_current(self.read())
@@ -137,12 +114,12 @@ class LedgerStore(_AppendLog):
     def append(self, entries: DataFrame) -> int:
         """Append new entries (``LEDGER_ENTRY`` columns) under one new commit_seq.
 
-        Entry ids continue above every existing id; ``monotonically_increasing_id``
-        keeps them unique without a global sort, and the batch is written once,
-        so the ids never change afterwards.
+        Entry ids continue above every existing id of the pipeline.
+        ``monotonically_increasing_id`` keeps them apart without a global sort,
+        and the batch is written once, so they never change afterwards.
         """
         mx = self.read().agg(F.max("commit_seq"), F.max("ledger_entry_id")).first()
-        seq = max(self._seq_floor(), 0 if mx[0] is None else int(mx[0]) + 1)
+        seq = self._next_seq(mx[0])
         first_id = 0 if mx[1] is None else int(mx[1]) + 1
         batch = entries.select(
             (F.lit(first_id) + F.monotonically_increasing_id()).alias("ledger_entry_id"),
@@ -152,19 +129,25 @@ class LedgerStore(_AppendLog):
         self._write_batch(batch, seq)
         return seq
 
-    def snapshot(self, keep: DataFrame | None = None) -> str:
-        """Write the resolved ledger (or ``keep``, a filtered resolution) as a snapshot.
+    def _write_snapshot(self, resolved: DataFrame, covered: set[str]) -> str:
+        """Writes ``resolved``, which stands for the ``covered`` batches, as the latest snapshot."""
+        last = self._snapshots()[-1:]
+        number = int(last[0].split("-")[1]) + 1 if last else 0
+        name = f"snap-{number:015d}-{uuid.uuid4().hex[:12]}"
+        # the list comes first: the snapshot counts as soon as its own folder is complete
+        self.spark.createDataFrame([(n,) for n in sorted(covered)], "batch string").coalesce(1).write.parquet(f"{self.root}/covered/{name}")
+        path = f"{self.root}/snapshots/{name}"
+        resolved.select(*[f.name for f in self.schema.fields]).write.parquet(path)
+        return path
+
+    def snapshot(self) -> str:
+        """Write the resolved ledger as a snapshot, so that readers open fewer files.
 
         The snapshot keeps one row per key with its version columns, so later
-        batches still win over it.  It goes to a new folder; nothing is removed.
+        batches still win over it.
         """
-        full = self.read()
-        covered = full.agg(F.max("commit_seq")).first()[0]
-        covered = -1 if covered is None else int(covered)
-        resolved = keep if keep is not None else resolve_with_ids(full)
-        path = f"{self.root}/snapshots/covers-{covered:015d}-{uuid.uuid4().hex[:8]}"
-        resolved.select(*[f.name for f in self.schema.fields]).write.parquet(path)
-        return path
+        rows, covered = self._live()
+        return self._write_snapshot(resolve_with_ids(rows), covered)
 
     def purge(self, pipelines, cutoff) -> tuple[DataFrame, str]:
         """Remove entries of ``pipelines`` whose terminal time is before ``cutoff``.
@@ -173,11 +156,11 @@ class LedgerStore(_AppendLog):
         Returns the per-pipeline counts (computed before the write) and the
         new snapshot folder.
         """
-        resolved = resolve_with_ids(self.read())
+        rows, covered = self._live()
+        resolved = resolve_with_ids(rows)
         counts = state.purge_counts(resolved, pipelines, cutoff)
         counted = counts.collect()
-        kept = state.purge(resolved, pipelines, cutoff)
-        path = self.snapshot(kept)
+        path = self._write_snapshot(state.purge(resolved, pipelines, cutoff), covered)
         return self.spark.createDataFrame(counted, counts.schema), path
 
 
