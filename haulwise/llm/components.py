@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,9 @@ BLOCK = 128
 #: Buckets up to this size are compared in full; larger ones in slots of about this size.
 BUCKET = 64
 
+#: Hashes of the elements of texts one after the other, and how many each text has.
+Shingles = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``item`` and ``component`` (the lowest item) for each end of the ``edges`` (a, b).
@@ -89,13 +92,14 @@ def _agreeing(parts: Iterator[pd.DataFrame], least: float, functions: int) -> It
                 yield pd.DataFrame({"a": item[fresh], "b": item[fresh + apart]})
 
 
-def exact_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Compares all sets of a group: ``item``, ``near`` and ``n_links``, in parts.
+def exact_links(members: DataFrame, shingle: Shingles, threshold: float) -> DataFrame:
+    """Compares all texts of a group: ``item``, ``near`` and ``n_links``, in parts.
 
-    ``members`` has group, item and elements (sorted distinct 64-bit hashes as
-    binary).  A group is cut into blocks by a hash of its items, and each pair
-    of blocks is a unit of work of bounded size.  Every item gets one row per
-    unit: the number of sets there with a Jaccard similarity of ``threshold``
+    ``members`` has group, item and text.  Texts are compared as sets of what
+    ``shingle`` makes of them; they travel as text, which is several times
+    smaller than the hashes.  A group is cut into blocks by a hash of its
+    items, and each pair of blocks is a unit of work of bounded size.  Every
+    item gets one row per unit: the number of texts there with a Jaccard similarity of ``threshold``
     or more, and one item that it is connected with through them.
     """
     blocks = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n_blocks")).where("n_blocks > 0")
@@ -105,19 +109,19 @@ def exact_links(members: DataFrame, threshold: float) -> DataFrame:
         members.join(blocks, "group")
         .withColumn("block", block)
         .withColumn("partner", partner)
-        .select("group", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "block", "item", "elements")
+        .select("group", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "block", "item", "text")
     )
     keys = ["group", "low", "high"]
     return (
         units.repartition(*keys)
         .sortWithinPartitions(*keys, "item")
-        .mapInPandas(lambda parts: _compared(parts, keys, threshold), "item long, near long, n_links long")
+        .mapInPandas(lambda parts: _compared(parts, keys, shingle, threshold), "item long, near long, n_links long")
     )
 
 
-def _compared(parts: Iterator[pd.DataFrame], keys: list[str], threshold: float) -> Iterator[pd.DataFrame]:
+def _compared(parts: Iterator[pd.DataFrame], keys: list[str], shingle: Shingles, threshold: float) -> Iterator[pd.DataFrame]:
     for piece, unit in shingles.whole_groups(parts, keys):
-        item, block, elements = (piece[k].to_numpy() for k in ("item", "block", "elements"))
+        item, block, text = (piece[k].to_numpy() for k in ("item", "block", "text"))
         inside = (piece["low"] == piece["high"]).to_numpy()
         edges = np.concatenate(([0], np.flatnonzero(np.diff(unit)) + 1, [len(piece)]))
         near, n_links = item.copy(), np.zeros(len(piece), np.int64)
@@ -125,7 +129,8 @@ def _compared(parts: Iterator[pd.DataFrame], keys: list[str], threshold: float)
         for a, b in zip(edges[:-1], edges[1:]):
             if b - a < 2:
                 continue
-            links = shingles.linked([np.frombuffer(x, np.uint64) for x in elements[a:b]], threshold)
+            sets = [np.unique(own) for some in shingles.stretches(text[a:b]) for own in shingles.split(*shingle(some))]
+            links = shingles.linked(sets, threshold)
             found[a:b] = links.any(axis=1)
             if found[a:b].any():
                 near[a:b] = item[a:b][shingles.local_groups(links)]

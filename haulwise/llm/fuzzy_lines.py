@@ -129,18 +129,10 @@ def _candidates(lines: DataFrame, threshold: float) -> DataFrame:
     return links.join(signature("a"), "a").join(signature("b"), "b").mapInPandas(lambda b: _agreeing(b, least), "a long, b long")
 
 
-def _elements(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _line_texts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
-        first = 0
-        for texts in shingles.stretches(part["text"].tolist()):
-            some = part.iloc[first : first + len(texts)]
-            first += len(texts)
-            wanted = [(text.split(b"\n")[w["place"]], w["item"], w["group"]) for text, own in zip(texts, some["wanted"]) for w in own]
-            hashes, counts = shingles.character_shingles([x[0] for x in wanted], WIDTH)
-            own = np.split(hashes, np.cumsum(counts)[:-1])
-            yield pd.DataFrame({
-                "group": [x[2] for x in wanted], "item": [x[1] for x in wanted], "elements": [np.unique(x).tobytes() for x in own]
-            })
+        rows = [(w["group"], w["item"], lines[w["place"]]) for text, own in zip(part["text"], part["wanted"]) for lines in [text.split("\n")] for w in own]
+        yield pd.DataFrame(rows, columns=["group", "item", "text"])
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_bytes: int = 40) -> DataFrame:
@@ -172,8 +164,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_bytes: int = 4
         .agg(F.collect_list(F.struct("at.place", F.col("line").alias("item"), F.col("component").alias("group"))).alias("wanted"))
     )
     members = keyed.join(wanted, "item").dropDuplicates(["item"]).select("text", "wanted")
-    members = saved(members.mapInPandas(_elements, "group long, item long, elements binary"), "compared-lines")
-    found = exact_links(members, threshold).select(F.col("item").alias("a"), F.col("near").alias("b"))
+    members = saved(members.mapInPandas(_line_texts, "group long, item long, text string"), "compared-lines")
+    found = exact_links(members, lambda texts: shingles.character_shingles(texts, WIDTH), threshold).select(F.col("item").alias("a"), F.col("near").alias("b"))
     groups = connected_components(found).select(F.col("item").alias("line"), "component")
 
     ids = saved(keyed.select("item", "doc_id").distinct(), "documents")

@@ -80,6 +80,11 @@ def character_shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.n
     return windows(data, np.array([len(t) for t in texts]), width)
 
 
+def split(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The hashes of each text."""
+    return np.split(hashes, np.cumsum(counts)[:-1])
+
+
 def signatures(hashes: np.ndarray, counts: np.ndarray, functions: int) -> np.ndarray:
     """MinHash signatures: one row per text with any shingle, one column per hash function."""
     rng = np.random.default_rng(20)

@@ -67,17 +67,6 @@ def path_candidates(signed: DataFrame, runs: int, threshold: float) -> DataFrame
     return candidate_links(buckets, signed.select("item", "signature"), threshold, FUNCTIONS)
 
 
-def _elements(parts: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
-    for part in parts:
-        first = 0
-        for texts in shingles.stretches(part["text"].tolist()):
-            hashes, counts = shingles.word_shingles(texts, width)
-            own = np.split(hashes, np.cumsum(counts)[:-1])
-            some = part.iloc[first : first + len(texts)]
-            first += len(texts)
-            yield pd.DataFrame({"group": some["group"], "item": some["item"], "elements": [np.unique(x).tobytes() for x in own]})
-
-
 def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.999) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``threshold``.
 
@@ -111,8 +100,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, r
     near = connected_components(path_candidates(distinct, runs, threshold))
     near = near.select("item", F.col("component").alias("group"))
     members = keyed.join(near, "item").dropDuplicates(["item"]).select("group", "item", "text")
-    members = saved(members.mapInPandas(lambda parts: _elements(parts, width), "group long, item long, elements binary"), "compared-sets")
-    found = saved(exact_links(members, threshold), "exact-links")
+    members = saved(members, "compared-texts")
+    found = saved(exact_links(members, lambda texts: shingles.word_shingles(texts, width), threshold), "exact-links")
     groups = connected_components(found.select(F.col("item").alias("a"), F.col("near").alias("b")))
     counts = found.groupBy("item").agg(F.sum("n_links").alias("n_links"))
     per_text = first.join(groups, "item").join(counts, "item").select("words", "component", "n_links")
