@@ -25,14 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``item`` and ``component`` (the lowest item) for each end of the ``edges`` (a, b).
 
     Distributed union-find: in turn, every item links its larger neighbours to
-    its smallest one, then its smaller neighbours, until nothing changes.
+    its smallest one, then its smaller neighbours, until all point straight at the
+    lowest item of their component.
     Minima are combined before the shuffle and joined back, so an item with
     very many neighbours does not gather them in one task.
     """
     edges = saved(_downward(edges), "links")
-    seen = None
-    while (state := edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()) != seen:
-        seen = state
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         edges = _downward(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
@@ -45,6 +44,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each larger end has one edge only, and no edge leads on from a smaller end."""
+    ends = edges.select(F.col("a").alias("item"), F.lit(1).alias("down")).unionByName(edges.select(F.col("b").alias("item"), F.lit(0).alias("down")))
+    onward = ends.groupBy("item").agg(F.sum("down").alias("n"), F.min("down").alias("least")).where("n > 1 or n = 1 and least = 0")
+    return onward.isEmpty()
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     """Each edge once, from its larger end to its smaller; no loops."""
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
