@@ -186,15 +186,18 @@ def ledger_lookup(keys: DataFrame, current: DataFrame, pipeline: str) -> DataFra
 
 
 def unrecorded_keys(docs: DataFrame, ledger: DataFrame, pipeline: str) -> DataFrame:
-    """Valid document keys with no entry for ``pipeline``; rows per key."""
-    valid = docs.where(F.col("reason").isNull())
-    keys = valid.select("natural_key").distinct()
-    seen = ledger_keys(ledger, pipeline).join(keys, "natural_key", "left_semi")
-    return (
-        valid.join(seen, "natural_key", "left_anti")
+    """Valid document keys with no entry for ``pipeline``; rows per key.
+
+    Rows are counted per key before they meet the ledger, so a key carried by
+    very many rows is reduced to one row a task before any shuffle.
+    """
+    counts = (
+        docs.where(F.col("reason").isNull())
         .groupBy("natural_key")
         .agg(F.count(F.lit(1)).cast("long").alias("rows"))
     )
+    seen = ledger.where(F.col("pipeline") == F.lit(pipeline)).select("natural_key")
+    return counts.join(seen, "natural_key", "left_anti")
 
 
 def first_per_key(docs: DataFrame, candidate, order_ts: str = "order_ts", row_id: str = "row_id") -> DataFrame:
@@ -202,21 +205,20 @@ def first_per_key(docs: DataFrame, candidate, order_ts: str = "order_ts", row_id
 
     The first row has the earliest ``order_ts`` (NULL last), then the smallest
     payload, then the smallest ``row_id``.  The winner per key comes from a
-    partial aggregate joined back, so a key carried by a huge number of rows
-    never gathers in one task as a window partition would.  Only candidate
-    rows take part in the join; the others (whose keys may be NULL and would
-    all hash to one partition) are added back with ``is_first`` false.
+    partial aggregate.  It is joined back on key and row id together, which
+    spreads the rows of a key carried by a huge number of them, and those
+    without a key, over all tasks.
     """
     rank = F.struct(
         F.col(order_ts).isNull(), F.col(order_ts), F.col("payload_json"), F.col(row_id)
     )
-    cands = docs.where(candidate)
-    first = cands.groupBy("natural_key").agg(F.min(rank)[row_id].alias("_first_row"))
-    chosen = cands.join(first, "natural_key").withColumn(
-        "is_first", F.col(row_id) == F.col("_first_row")
-    ).drop("_first_row")
-    rest = docs.where(~F.coalesce(candidate, F.lit(False))).withColumn("is_first", F.lit(False))
-    return chosen.unionByName(rest)
+    flagged = docs.withColumn("_candidate", F.coalesce(candidate, F.lit(False)))
+    first = flagged.where("_candidate").groupBy("natural_key").agg(F.min(rank)[row_id].alias(row_id))
+    return (
+        flagged.join(first.withColumn("_first", F.lit(True)), ["natural_key", row_id], "left")
+        .withColumn("is_first", F.col("_candidate") & F.coalesce("_first", F.lit(False)))
+        .select(*docs.columns, "is_first")
+    )
 
 
 def ledger_entries(results: DataFrame, recorded_at) -> DataFrame:

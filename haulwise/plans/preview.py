@@ -22,13 +22,12 @@ def preview(feed: Feed, sources: FreightSources, run_started, codes,
     """The first ``n`` rows of ``(run_started - lookback, run_started]`` by ``feed.order_ts``."""
     hi = C.to_utc_naive(run_started)
     lo = hi - lookback
-    rows = feed.extract(sources, lo, hi, codes)
-    docs = feed.transform(rows)
+    order = [F.asc_nulls_last(feed.order_ts), *[F.asc(c) for c in feed.id_columns]]
+    docs = feed.transform(feed.extract(sources, lo, hi, codes).orderBy(*order).limit(n))
     from haulwise.operators.documents import snapshot_json
 
     return (
-        docs.orderBy(F.asc_nulls_last(feed.order_ts), *[F.asc(c) for c in feed.id_columns])
-        .limit(n)
+        docs.orderBy(*order)
         .select(
             *feed.id_columns,
             feed.order_ts,

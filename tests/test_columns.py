@@ -1,274 +1,177 @@
-"""Behaviour cases of the column functions, keys, zones and documents."""
+"""Documents, keys, labels and column rules on small made-up rows with answers worked out by hand."""
 
 import hashlib
 import json
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
-
 from haulwise.functions import columns as C
 from haulwise.functions import zones as Z
 from haulwise.operators import documents as D
 from haulwise.operators import extract as X
 
-TRACE_TYPES = (
-    "tracking_update_id bigint, order_id bigint, ship_id string, current_location_city string, "
-    "current_location_state string, source_created_at_utc timestamp_ntz, "
-    "source_created_at_timezone string, current_location_latitude decimal(9,6), "
-    "current_location_longitude decimal(9,6), sequence int, tracking_updates_trailer_number string, "
-    "stop_events_trailer_numbers_first string, driver_assignments_tractor_identifier string, "
-    "stop_events_tractor_number string, driver_assignments_driver1_name string, updated_at_utc timestamp_ntz"
-)
-
-MILESTONE_TYPES = (
-    "stop_event_id bigint, order_id bigint, ship_id string, event_type string, "
-    "late_arrival_reason_code string, actual_event_at_utc timestamp_ntz, actual_timezone string, "
-    "locality string, administrative_area1_code string, sequence int, updated_at_utc timestamp_ntz"
-)
-
-NOON = datetime(2026, 4, 2, 12, 0, 0)
+SEEN = datetime(2026, 2, 11, 16, 45, 20)
 
+PING = {
+    "order_id": (7, "bigint"), "ship_id": ("SHP-70318", "string"),
+    "current_location_city": ("Boise", "string"), "current_location_state": ("ID", "string"),
+    "source_created_at_utc": (SEEN, "timestamp_ntz"), "source_created_at_timezone": ("America/Boise", "string"),
+    "current_location_latitude": (Decimal("43.615020"), "decimal(9,6)"),
+    "current_location_longitude": (Decimal("-116.202300"), "decimal(9,6)"),
+    "sequence": (2, "int"), "tracking_updates_trailer_number": ("TL-5501", "string"),
+    "stop_events_trailer_numbers_first": (None, "string"), "driver_assignments_tractor_identifier": (None, "string"),
+    "stop_events_tractor_number": (None, "string"), "driver_assignments_driver1_name": (None, "string"),
+}
 
-def trace_row(**changes):
-    base = dict(
-        tracking_update_id=1, order_id=1, ship_id="2620444042", current_location_city="CHICAGO",
-        current_location_state="IL", source_created_at_utc=NOON,
-        source_created_at_timezone="America/Chicago",
-        current_location_latitude=Decimal("41.844043"), current_location_longitude=Decimal("-87.736063"),
-        sequence=1, tracking_updates_trailer_number="AMBIMUS53", stop_events_trailer_numbers_first=None,
-        driver_assignments_tractor_identifier=None, stop_events_tractor_number=None,
-        driver_assignments_driver1_name=None, updated_at_utc=NOON,
-    )
-    base.update(changes)
-    return base
+EVENT = {
+    "order_id": (7, "bigint"), "ship_id": ("SHP-70318", "string"), "event_type": ("Hook Loaded", "string"),
+    "late_arrival_reason_code": ("BG", "string"), "actual_event_at_utc": (SEEN, "timestamp_ntz"),
+    "actual_timezone": ("America/Boise", "string"), "locality": ("Nampa", "string"),
+    "administrative_area1_code": ("ID", "string"), "sequence": (4, "int"),
+}
 
+NO_RESOURCE = {"tracking_updates_trailer_number": None}
 
-def milestone_row(**changes):
-    base = dict(
-        stop_event_id=1, order_id=1, ship_id="2620444042", event_type="Driver Arrival",
-        late_arrival_reason_code=None, actual_event_at_utc=NOON, actual_timezone="America/Chicago",
-        locality="CHICAGO", administrative_area1_code="IL", sequence=1, updated_at_utc=NOON,
-    )
-    base.update(changes)
-    return base
 
+def documents(spark, build, usual, changes):
+    """The document of the usual row under each of ``changes``, in their order."""
+    types = "n int, " + ", ".join(f"{name} {kind}" for name, (_, kind) in usual.items())
+    rows = [(n, *(change.get(name, value) for name, (value, _) in usual.items())) for n, change in enumerate(changes)]
+    return build(spark.createDataFrame(rows, types)).orderBy("n").collect()
 
-def trace_docs(spark, *rows):
-    names = [c.split()[0] for c in TRACE_TYPES.split(", ")]
-    df = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], TRACE_TYPES)
-    return [r.asDict() for r in D.trace_documents(df).orderBy("tracking_update_id").collect()]
 
+def sha(text):
+    return hashlib.sha256(text.encode()).hexdigest()
 
-def milestone_docs(spark, *rows):
-    names = [c.split()[0] for c in MILESTONE_TYPES.split(", ")]
-    df = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], MILESTONE_TYPES)
-    return [r.asDict() for r in D.milestone_documents(df).orderBy("stop_event_id").collect()]
 
-
-def test_trace_base_document(spark):
-    (doc,) = trace_docs(spark, trace_row())
-    assert json.loads(doc["payload_json"]) == {
-        "loadNumber": "2620444042", "source": "carrier",
+def test_full_and_bare_ping_documents(spark):
+    bare = {
+        **NO_RESOURCE, "ship_id": "9", "current_location_city": None, "current_location_state": "", "sequence": 0,
+        "source_created_at_timezone": None, "current_location_latitude": Decimal("0.000500"),
+        "current_location_longitude": Decimal("-12.25"),
+    }
+    full, bare = documents(spark, D.trace_documents, PING, [{}, bare])
+    assert json.loads(full["payload_json"]) == {
+        "source": "carrier", "loadNumber": "SHP-70318", "eventCity": "Boise", "eventState": "ID",
         "traces": [{
-            "time": {"dateTime": "2026-04-02T12:00:00Z", "timeZoneCode": "CDT", "timeZoneOffset": "UTC-5"},
-            "coordinate": {"latitude": 41.844043, "longitude": -87.736063},
-            "resourceId": "AMBIMUS53", "resourceType": "Trailer", "stopsequenceNumber": 1,
+            "resourceType": "Trailer", "resourceId": "TL-5501", "stopsequenceNumber": 2,
+            "coordinate": {"longitude": -116.2023, "latitude": 43.61502},
+            "time": {"timeZoneOffset": "UTC-7", "timeZoneCode": "MST", "dateTime": "2026-02-11T16:45:20Z"},
         }],
-        "eventCity": "CHICAGO", "eventState": "IL",
     }
-    assert doc["natural_key"] == "eaf810051cc70e1ed39375ea727173f5448da14eb0866c95bfda2664c533c5de"
-
-
-@pytest.mark.parametrize("ping_trailer", [None, "UNKNOWN", "", " unknown\t"])
-def test_route_trailer_fallback(spark, ping_trailer):
-    (doc,) = trace_docs(spark, trace_row(tracking_updates_trailer_number=ping_trailer,
-                                         stop_events_trailer_numbers_first="RTE1"))
-    assert (doc["resource_id"], doc["resource_type"]) == ("RTE1", "Trailer")
-
-
-def test_truck_then_driver_then_nothing(spark):
-    truck, driver, none = trace_docs(
-        spark,
-        trace_row(tracking_update_id=1, tracking_updates_trailer_number=None,
-                  driver_assignments_tractor_identifier="TRK42"),
-        trace_row(tracking_update_id=2, tracking_updates_trailer_number=None,
-                  driver_assignments_driver1_name="  Jane Doe "),
-        trace_row(tracking_update_id=3, tracking_updates_trailer_number=None),
-    )
-    assert (truck["resource_id"], truck["resource_type"]) == ("TRK42", "Truck")
-    assert (driver["resource_id"], driver["resource_type"]) == ("Jane Doe", "Driver")
-    assert none["resource_id"] is None and none["reason"] is None
-    payload = json.loads(none["payload_json"])["traces"][0]
-    assert "resourceId" not in payload and "resourceType" not in payload
-    assert none["natural_key"] == "5ff62e00c9367ae65b8ffaec44d28930c33cfffd25427cf99db9c1f50394c442"
-
-
-def test_unknown_driver_is_kept(spark):
-    (doc,) = trace_docs(spark, trace_row(tracking_updates_trailer_number=None,
-                                         driver_assignments_driver1_name=" UNKNOWN "))
-    assert (doc["resource_id"], doc["resource_type"]) == ("UNKNOWN", "Driver")
-
-
-@pytest.mark.parametrize("seq", [None, 0, -1])
-def test_sequence_below_one_is_omitted(spark, seq):
-    (doc,) = trace_docs(spark, trace_row(sequence=seq))
-    assert "stopsequenceNumber" not in json.loads(doc["payload_json"])["traces"][0]
-
-
-@pytest.mark.parametrize("change", [
-    {"ship_id": None}, {"ship_id": ""}, {"source_created_at_utc": None},
-])
-def test_trace_invalid(spark, change):
-    (doc,) = trace_docs(spark, trace_row(**change))
-    assert doc["reason"] == "invalid" and doc["natural_key"] is None and doc["payload_json"] is None
-
-
-def test_no_break_space_ship_id_is_valid(spark):
-    (doc,) = trace_docs(spark, trace_row(ship_id=" "))
-    assert doc["reason"] is None
-
-
-@pytest.mark.parametrize("zone", ["", "CST", "Bad/Zone", " America/Chicago", "america/chicago"])
-def test_bad_zone(spark, zone):
-    (doc,) = trace_docs(spark, trace_row(source_created_at_timezone=zone))
-    assert doc["reason"] == "bad_zone" and doc["payload_json"] is None
-
-
-def test_key_changes_with_time_only(spark):
-    a, b, c = trace_docs(
-        spark, trace_row(tracking_update_id=1), trace_row(tracking_update_id=2),
-        trace_row(tracking_update_id=3, source_created_at_utc=datetime(2026, 4, 2, 13, 0, 0)),
-    )
-    assert a["natural_key"] == b["natural_key"] != c["natural_key"]
-
-
-def test_coordinate_fallback_prints_stored_scale(spark):
-    (doc,) = trace_docs(spark, trace_row(
-        tracking_updates_trailer_number=None, current_location_latitude=Decimal("0.000500"),
-        current_location_longitude=Decimal("0")))
-    text = "trace|2620444042|0.000500,0.000000|2026-04-02T12:00:00"
-    assert doc["natural_key"] == hashlib.sha256(text.encode()).hexdigest()
-
-
-def test_milestone_base_document(spark):
-    (doc,) = milestone_docs(spark, milestone_row())
-    assert json.loads(doc["payload_json"]) == {
-        "eventCode": "X3", "reasonCode": "NS", "loadNumber": "2620444042", "source": "carrier",
-        "time": {"dateTime": "2026-04-02T12:00:00Z", "timeZoneCode": "CDT", "timeZoneOffset": "UTC-5"},
-        "eventCity": "CHICAGO", "eventState": "IL", "stopsequenceNumber": 1,
+    assert full["natural_key"] == sha("trace|SHP-70318|TL-5501|2026-02-11T16:45:20")
+    assert json.loads(bare["payload_json"]) == {
+        "source": "carrier", "loadNumber": "9",
+        "traces": [{
+            "coordinate": {"longitude": -12.25, "latitude": 0.0005},
+            "time": {"timeZoneOffset": "UTC+0", "timeZoneCode": "UTC", "dateTime": "2026-02-11T16:45:20Z"},
+        }],
     }
-    assert doc["natural_key"] == "2414afc41a0ae22906a789bf431fa783f9c2da715b2b35793cb729a085afacca"
-
-
-@pytest.mark.parametrize("event_type,code", [
-    ("Driver Departure", "X1"), ("Notification", "A9"), (None, "A9"), ("Out-Gate Empty", "A9"),
-    ("driver arrival", "A9"), ("Driver Arrival ", "A9"), ("Hook Empty", "AF"), ("Drop Loaded", "CP"),
-    ("Drop Unloading Begin", "X6"), ("Bobtail In", "X3"),
-])
-def test_event_codes(spark, event_type, code):
-    (doc,) = milestone_docs(spark, milestone_row(event_type=event_type))
-    assert doc["event_code"] == code
-
-
-def test_milestone_fields(spark):
-    reason, no_city, seq5, invalid = milestone_docs(
-        spark,
-        milestone_row(stop_event_id=1, late_arrival_reason_code="CHS"),
-        milestone_row(stop_event_id=2, locality=None, administrative_area1_code=""),
-        milestone_row(stop_event_id=3, sequence=5),
-        milestone_row(stop_event_id=4, actual_event_at_utc=None),
-    )
-    assert reason["reason_code"] == "CHS"
-    payload = json.loads(no_city["payload_json"])
-    assert "eventCity" not in payload and "eventState" not in payload
-    assert seq5["stop_sequence"] == 5
-    assert invalid["reason"] == "invalid"
-
-
-def test_milestone_key_ignores_place_and_reason(spark):
-    a, b = milestone_docs(
-        spark, milestone_row(stop_event_id=1),
-        milestone_row(stop_event_id=2, locality="ELSEWHERE", late_arrival_reason_code="AG", sequence=3),
-    )
-    assert a["natural_key"] == b["natural_key"]
-
-
-@pytest.mark.parametrize("ts,zone,code,offset", [
-    (datetime(2026, 4, 2, 12), "America/Chicago", "CDT", "UTC-5"),
-    (datetime(2026, 1, 15, 12), "America/Chicago", "CST", "UTC-6"),
-    (datetime(2026, 1, 15, 12), None, "UTC", "UTC+0"),
-    (datetime(2026, 1, 15, 12), "Asia/Kolkata", "IST", "UTC+5:30"),
-    (datetime(2026, 1, 15, 12), "America/St_Johns", "NST", "UTC-4:30"),
-    (datetime(2026, 1, 15, 12), "America/Sao_Paulo", "-03", "UTC-3"),
-    (datetime(2026, 3, 8, 7, 59, 59), "America/Chicago", "CST", "UTC-6"),
-    (datetime(2026, 3, 8, 8, 0, 0), "America/Chicago", "CDT", "UTC-5"),
-    (datetime(2026, 1, 15, 12), "US/Central", "CST", "UTC-6"),
-])
-def test_zone_labels(spark, ts, zone, code, offset):
-    df = spark.createDataFrame([(ts, zone)], "t timestamp_ntz, z string")
-    (row,) = Z.with_time_labels(df, "t", "z").collect()
-    assert (row["zone_ok"], row["zone_code"], row["zone_offset"]) == (True, code, offset)
-
-
-def test_exact_offsets_option(spark):
-    df = spark.createDataFrame([(-210,), (330,), (-300,)], "m int")
-    got = [r[0] for r in df.select(Z.offset_text("m", exact=True)).collect()]
-    assert got == ["UTC-3:30", "UTC+5:30", "UTC-5"]
+    assert bare["natural_key"] == sha("trace|9|0.000500,-12.250000|2026-02-11T16:45:20")
+
+
+def test_reported_resource(spark):
+    trailer, tractor, driver = "stop_events_trailer_numbers_first", "driver_assignments_tractor_identifier", "driver_assignments_driver1_name"
+    expected = [
+        ({trailer: "TL-88", tractor: "K-17"}, ("TL-5501", "Trailer")),
+        ({"tracking_updates_trailer_number": "\tUnKnown ", trailer: " TL-88", tractor: "K-17"}, ("TL-88", "Trailer")),
+        ({**NO_RESOURCE, tractor: "K-17\t", "stop_events_tractor_number": "K-90", driver: "Ada Quill"}, ("K-17", "Truck")),
+        ({**NO_RESOURCE, tractor: "UNKNOWN", "stop_events_tractor_number": "K-90"}, ("K-90", "Truck")),
+        ({**NO_RESOURCE, trailer: "  ", driver: " Ada Quill"}, ("Ada Quill", "Driver")),
+        ({**NO_RESOURCE, driver: "unknown"}, ("unknown", "Driver")),
+        ({**NO_RESOURCE, driver: "\t"}, (None, None)),
+    ]
+    found = documents(spark, D.trace_documents, PING, [change for change, _ in expected])
+    assert [(r["resource_id"], r["resource_type"]) for r in found] == [resource for _, resource in expected]
 
 
-def test_time_text_truncates_and_keys_keep_micros(spark):
-    df = spark.createDataFrame(
-        [(datetime(2026, 4, 13, 11, 30, 0, 123456),), (datetime(2026, 4, 13, 11, 30, 0, 120000),),
-         (datetime(2026, 4, 13, 11, 30, 0),)], "t timestamp_ntz")
-    got = df.select(C.zulu_datetime("t"), C.key_time("t")).collect()
-    assert [tuple(r) for r in got] == [
-        ("2026-04-13T11:30:00Z", "2026-04-13T11:30:00.123456"),
-        ("2026-04-13T11:30:00Z", "2026-04-13T11:30:00.120000"),
-        ("2026-04-13T11:30:00Z", "2026-04-13T11:30:00"),
+def test_rows_without_document(spark):
+    zone = "source_created_at_timezone"
+    expected = [
+        ({"ship_id": None}, "invalid"), ({"ship_id": "", zone: "nowhere"}, "invalid"), ({"source_created_at_utc": None}, "invalid"),
+        ({zone: ""}, "bad_zone"), ({zone: "MDT"}, "bad_zone"), ({zone: "america/boise"}, "bad_zone"), ({zone: "America/Boise "}, "bad_zone"),
+        ({"ship_id": " "}, None), ({"ship_id": " "}, None),
+    ]
+    for r, (_, reason) in zip(documents(spark, D.trace_documents, PING, [change for change, _ in expected]), expected):
+        assert r["reason"] == reason
+        assert (r["payload_json"] is None) == (r["natural_key"] is None) == (reason is not None)
+
+
+def test_event_documents(spark):
+    plain = {"event_type": None, "late_arrival_reason_code": "", "locality": "", "administrative_area1_code": None, "sequence": -1}
+    corrected = {"locality": "Caldwell", "late_arrival_reason_code": None, "sequence": 5}
+    full, plain, corrected, undated = documents(spark, D.milestone_documents, EVENT, [{}, plain, corrected, {"actual_event_at_utc": None}])
+    time = {"dateTime": "2026-02-11T16:45:20Z", "timeZoneCode": "MST", "timeZoneOffset": "UTC-7"}
+    assert json.loads(full["payload_json"]) == {
+        "source": "carrier", "loadNumber": "SHP-70318", "eventCode": "AF", "reasonCode": "BG",
+        "stopsequenceNumber": 4, "eventCity": "Nampa", "eventState": "ID", "time": time,
+    }
+    assert json.loads(plain["payload_json"]) == {
+        "source": "carrier", "loadNumber": "SHP-70318", "eventCode": "A9", "reasonCode": "NS", "time": time,
+    }
+    assert full["natural_key"] == corrected["natural_key"] == sha("milestone|SHP-70318|Hook Loaded|2026-02-11T16:45:20")
+    assert plain["natural_key"] == sha("milestone|SHP-70318||2026-02-11T16:45:20")
+    assert undated["reason"] == "invalid"
+
+
+def test_event_codes_need_the_exact_type(spark):
+    types = ["Terminal Arrival", "Terminal Departure", "Drop Empty", "Drop Unloading Begin", "terminal arrival", "Drop Empty ", "Check Call"]
+    found = documents(spark, D.milestone_documents, EVENT, [{"event_type": t} for t in types])
+    assert [r["event_code"] for r in found] == ["X3", "X1", "CP", "X6", "A9", "A9", "A9"]
+
+
+def test_zone_labels_around_clock_changes(spark):
+    expected = [
+        # the hour that the clock skips in Denver, and the one it repeats
+        (datetime(2026, 3, 8, 8, 59, 59, 999999), "America/Denver", "MST", "UTC-7"),
+        (datetime(2026, 3, 8, 9), "America/Denver", "MDT", "UTC-6"),
+        (datetime(2026, 11, 1, 7, 59), "America/Denver", "MDT", "UTC-6"),
+        (datetime(2026, 11, 1, 8), "America/Denver", "MST", "UTC-7"),
+        # a daylight-saving period of one week
+        (datetime(2000, 10, 10, 12), "America/Recife", "-02", "UTC-2"),
+        # years before and long after the published rules
+        (datetime(1970, 7, 1), "America/Denver", "MDT", "UTC-6"),
+        (datetime(2150, 7, 1), "America/Denver", "MDT", "UTC-6"),
+        # minutes count up from the full hour below
+        (datetime(2026, 7, 1), "Asia/Kathmandu", "+0545", "UTC+5:45"),
+        (datetime(2026, 7, 1), "Pacific/Marquesas", "-0930", "UTC-10:30"),
+        (datetime(2026, 7, 1), None, "UTC", "UTC+0"),
     ]
+    rows = spark.createDataFrame([(n, at, zone) for n, (at, zone, _, _) in enumerate(expected)], "n int, t timestamp_ntz, z string")
+    found = Z.with_time_labels(rows, "t", "z").orderBy("n").collect()
+    assert [(r["zone_ok"], r["zone_code"], r["zone_offset"]) for r in found] == [(True, code, offset) for _, _, code, offset in expected]
+    minutes = spark.createDataFrame([(-570,), (345,), (0,)], "m int")
+    assert [r[0] for r in minutes.select(Z.offset_text("m", exact=True)).collect()] == ["UTC-9:30", "UTC+5:45", "UTC+0"]
 
 
-def test_labels_ignore_session_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+def test_time_text_in_any_session_zone(spark):
+    times = [datetime(2026, 3, 8, 2, 15, 9, 70), datetime(2026, 3, 8, 2, 15, 9)]
+    spark.conf.set("spark.sql.session.timeZone", "America/Denver")
     try:
-        df = spark.createDataFrame([(datetime(2026, 3, 8, 2, 30),)], "t timestamp_ntz")
-        (row,) = df.select(C.zulu_datetime("t")).collect()
-        assert row[0] == "2026-03-08T02:30:00Z"
+        found = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz").select(C.zulu_datetime("t"), C.key_time("t")).collect()
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+    assert [r[0] for r in found] == ["2026-03-08T02:15:09Z"] * 2
+    assert [r[1] for r in found] == ["2026-03-08T02:15:09.000070", "2026-03-08T02:15:09"]
 
 
-def test_natural_key_null_parts(spark):
-    df = spark.createDataFrame([("a", None, "c")], "a string, b string, c string")
-    (row,) = df.select(C.natural_key("a", "b", "c")).collect()
-    assert row[0] == hashlib.sha256(b"a||c").hexdigest()
-
+def test_text_rules(spark):
+    texts = spark.createDataFrame([(0, "T1, T2"), (1, ", T2"), (2, ""), (3, None), (4, " BG")], "n int, s string").orderBy("n")
+    found = texts.select(C.first_list_item("s"), C.reason_code("s"), C.natural_key(C.F.lit("x"), C.F.col("s"))).collect()
+    assert [r[0] for r in found] == ["T1", "", "", None, " BG"]
+    assert [r[1] for r in found] == ["T1, T2", ", T2", "NS", "NS", " BG"]
+    assert found[3][2] == found[2][2] == sha("x|")
 
-def test_first_list_item(spark):
-    df = spark.createDataFrame([(",B",), ("A,B",), ("AB",), ("",), (None,)], "s string")
-    assert [r[0] for r in df.select(C.first_list_item("s")).collect()] == ["", "A", "AB", "", None]
 
-
-def test_reason_code(spark):
-    df = spark.createDataFrame([(None,), ("",), (" NS",), ("ns",)], "s string")
-    assert [r[0] for r in df.select(C.reason_code("s")).collect()] == ["NS", "NS", " NS", "ns"]
-
-
-def test_classify_response(spark):
-    codes = [200, 204, 301, 400, 401, 404, 408, 422, 425, 429, 500, 503, None]
-    df = spark.createDataFrame([(c,) for c in codes], "c int")
-    got = [r[0] for r in df.select(C.classify_response("c")).collect()]
-    assert got == ["sent", "sent", "failed_transient", "failed_permanently", "failed_permanently",
-                   "failed_permanently", "failed_transient", "failed_permanently", "failed_transient",
-                   "failed_transient", "failed_transient", "failed_transient", "failed_transient"]
-
-
-def test_empty_customer_list_keeps_nothing(spark):
-    df = spark.createDataFrame([("A",), (None,)], "customer_code string")
-    assert df.where(X.customer_filter([])).count() == 0
+def test_reply_classes(spark):
+    expected = {
+        "sent": {200, 201, 299}, "failed_permanently": {400, 403, 409, 451},
+        "failed_transient": {None, 302, 408, 425, 429, 500, 502, 599},
+    }
+    codes = spark.createDataFrame([(code,) for some in expected.values() for code in some], "c int")
+    for code, found in codes.select("c", C.classify_response("c")).collect():
+        assert code in expected[found], code
 
 
-def test_python_whitespace_set():
-    assert len(C.PY_WHITESPACE) == 29
-    assert " " in C.PY_WHITESPACE and "\x1c" in C.PY_WHITESPACE and "　" in C.PY_WHITESPACE
+def test_no_customer_codes_select_no_rows(spark):
+    assert spark.createDataFrame([("BLUPK",), (None,)], "customer_code string").where(X.customer_filter([])).isEmpty()

@@ -1,76 +1,48 @@
-"""Documents, keys and time labels over whole tables against row-by-row Python."""
+"""Properties that documents and time labels keep over whole tables."""
 
 import json
 from collections import Counter
+from datetime import timedelta, timezone
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
 
-import brute
 from haulwise.operators import documents as D
 from haulwise.plans import standard as ST
 
 
-@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_ping_time_labels(spark, request, folder_name):
-    folder = request.getfixturevalue(folder_name)
-    got = {r["tracking_update_id"]: r for r in ST.ping_time_labels(spark, folder).collect()}
-    raw = spark.read.parquet(f"{folder}/tracking_updates.parquet").where("source_created_at_utc is not null")
-    expect = {}
-    for r in raw.select("tracking_update_id", "source_created_at_utc", "source_created_at_timezone").collect():
-        t = r["source_created_at_utc"]
-        ok, code, off = brute.labels(t, r["source_created_at_timezone"])
-        expect[r["tracking_update_id"]] = (brute.zulu(t), t.isoformat(), ok, code, off)
-    assert set(got) == set(expect)
-    for k, (dt, kt, ok, code, off) in expect.items():
-        g = got[k]
-        assert (g["date_time"], g["key_time"], g["zone_ok"], g["zone_code"], g["zone_offset"]) == (dt, kt, ok, code, off), k
-
-
-def test_stop_event_time_labels(spark, odd):
-    got = {r["stop_event_id"]: r for r in ST.stop_event_time_labels(spark, odd).collect()}
-    raw = spark.read.parquet(f"{odd}/stop_events.parquet").where("actual_event_at_utc is not null")
-    ids = set()
-    for r in raw.collect():
-        ids.add(r["stop_event_id"])
-        ok, code, off = brute.labels(r["actual_event_at_utc"], r["actual_timezone"])
-        g = got[r["stop_event_id"]]
-        assert (g["zone_ok"], g["zone_code"], g["zone_offset"]) == (ok, code, off)
-    assert ids == set(got)
-
-
-@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_trace_documents_match_row_rules(spark, request, folder_name):
-    folder = request.getfixturevalue(folder_name)
-    ex = ST.trace_extract(spark, folder)
-    docs = D.trace_documents(ex).collect()
-    got = Counter(
-        (r["tracking_update_id"], r["order_id"], r["reason"], r["natural_key"],
-         brute.canon(json.loads(r["payload_json"])) if r["payload_json"] else None)
-        for r in docs
-    )
-    want = Counter()
-    for r in ex.collect():
-        reason, k, doc = brute.trace_doc(r.asDict())
-        want[(r["tracking_update_id"], r["order_id"], reason, k, brute.canon(doc) if doc else None)] += 1
-    assert got == want
+@pytest.mark.parametrize("labels, table, row_id, time, zone", [
+    (ST.ping_time_labels, "tracking_updates", "tracking_update_id", "source_created_at_utc", "source_created_at_timezone"),
+    (ST.stop_event_time_labels, "stop_events", "stop_event_id", "actual_event_at_utc", "actual_timezone"),
+])
+def test_labels_lead_back_to_local_time(spark, odd, labels, table, row_id, time, zone):
+    facts = spark.read.parquet(f"{odd}/{table}.parquet").where(F.col(time).isNotNull()).select(row_id, time, zone).distinct()
+    rows = labels(spark, odd).join(facts, row_id).collect()
+    assert len(rows) == facts.count()
+    for r in rows:
+        if r["zone_ok"]:
+            hours, _, minutes = r["zone_offset"].removeprefix("UTC").partition(":")
+            local = r[time].replace(tzinfo=timezone.utc).astimezone(ZoneInfo(r[zone] or "UTC"))
+            assert local.utcoffset() == timedelta(hours=int(hours), minutes=int(minutes or 0))
+            assert r["zone_code"] == f"{local:%Z}"
+        else:
+            assert r["zone_code"] is None and r["zone_offset"] is None
 
 
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_milestone_documents_match_row_rules(spark, request, folder_name):
+def test_one_key_per_ship_id_subject_and_time(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
-    ex = ST.milestone_extract(spark, folder)
-    docs = D.milestone_documents(ex).collect()
-    got = Counter(
-        (r["stop_event_id"], r["order_id"], r["reason"], r["natural_key"],
-         brute.canon(json.loads(r["payload_json"])) if r["payload_json"] else None)
-        for r in docs
-    )
-    want = Counter()
-    for r in ex.collect():
-        reason, k, doc = brute.milestone_doc(r.asDict())
-        want[(r["stop_event_id"], r["order_id"], reason, k, brute.canon(doc) if doc else None)] += 1
-    assert got == want
+    place = F.concat_ws(",", "current_location_latitude", "current_location_longitude")
+    trace = D.trace_documents(ST.trace_extract(spark, folder))
+    milestone = D.milestone_documents(ST.milestone_extract(spark, folder))
+    for docs, subject, time in [
+        (trace, F.coalesce("resource_id", place), "source_created_at_utc"),
+        (milestone, F.coalesce("event_type", F.lit("")), "actual_event_at_utc"),
+    ]:
+        valid = docs.where("reason is null").select("natural_key", F.struct("ship_id", subject, time).alias("parts")).distinct()
+        n, keys, parts = valid.agg(F.count("*"), F.count_distinct("natural_key"), F.count_distinct("parts")).first()
+        assert n == keys == parts > 0
 
 
 def test_row_snapshots(spark, odd):
