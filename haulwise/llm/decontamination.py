@@ -1,22 +1,13 @@
-"""Documents that hold benchmark items, found by fingerprints of item-sized windows."""
+"""Documents that hold benchmark items, found by item-sized windows around common shingles."""
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from haulwise.llm.tables import document_key, saved, small_enough_to_broadcast
 
 #: Words in a shingle.
 WIDTH = 5
-#: A 64-bit fingerprint is indexed by four blocks of 16 bits.
-BLOCKS, BLOCK_BITS = 4, 16
-#: Largest Hamming distance searched.  Within 11 bits some block differs in 2 at most.
-RADIUS = 11
-
-#: Bit patterns that change up to ``RADIUS // BLOCKS`` bits of a block.
-FLIPS = [sum(1 << b for b in bits) for k in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), k)]
 
 
 def _words(text: Column) -> Column:
@@ -37,30 +28,14 @@ def _weighted_shingles(words: str) -> Column:
     )
 
 
-def _fingerprint(words: str) -> Column:
-    """SimHash of the words weighted by length, as four blocks."""
-    bits = F.expr(
-        f"""transform(sequence(0, 63), b -> aggregate(
-              transform({words}, w -> if(shiftright(xxhash64(w), b) & 1 = 1, length(w), -length(w))), 0, (a, x) -> a + x) > 0)"""
-    )
-    block = lambda at: F.aggregate(F.slice("_bits", at * BLOCK_BITS + 1, BLOCK_BITS), F.lit(0), lambda a, bit: a * 2 + bit.cast("int"))
-    return bits, F.array(*map(block, range(BLOCKS)))
-
-
-def _fingerprinted(df: DataFrame, words: str) -> DataFrame:
-    bits, blocks = _fingerprint(words)
-    return df.withColumn("_bits", bits).withColumn("blocks", blocks).drop("_bits")
-
-
 def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Where ``docs`` (doc_id, text) hold ``items`` (item_id, text), exactly or nearly.
 
     A window can resemble an item only if it shares a shingle of five words
     with it.  So windows are laid where a shared shingle stands, each as long
-    as an item and placed as the shingle is in the item.  Their fingerprints
-    are looked up in an index of the items' fingerprints that finds everything
-    within 11 of 64 bits.  Pairs found are compared exactly: the weight of
-    common shingles over that of all shingles must reach ``threshold``.
+    as the item and placed as the shingle is in the item.  Each window is
+    compared exactly with the item that laid it: the weight of common shingles
+    over that of all shingles must reach ``threshold``.
 
     Returns item (a key of id and text), doc_id, item_id, first_word, n_words
     and similarity: the best window for each document and benchmark item.
@@ -68,45 +43,33 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.8)
     nor do items of fewer than five words.  Repeated documents give one row,
     repeated items one each per item_id.
     """
-    items = saved(
-        items.select("item_id", _words(F.col("text")).alias("item_words")).where(F.size("item_words") >= WIDTH).distinct(), "benchmark-items"
-    )
-    # where shingles stand in items of each size
-    places = items.select(F.size("item_words").alias("n_words"), F.posexplode_outer(_shingle_hashes("item_words")).alias("offset", "shingle")).distinct()
-    places = small_enough_to_broadcast(saved(places, "benchmark-shingles"), 2_000_000)
+    items = items.select("item_id", _words(F.col("text")).alias("item_words")).where(F.size("item_words") >= WIDTH).distinct()
+    items = saved(items.withColumn("item_key", F.xxhash64("item_words")).withColumn("_theirs", _weighted_shingles("item_words")), "benchmark-items")
+    # where shingles stand in each item; items with the same words lay the same windows
+    places = items.select("item_key", F.size("item_words").alias("n_words"), F.posexplode_outer(_shingle_hashes("item_words")).alias("offset", "shingle"))
+    places = small_enough_to_broadcast(saved(places.distinct(), "benchmark-shingles"), 2_000_000)
 
     keyed = docs.select(document_key().alias("item"), "doc_id", _words(F.col("text")).alias("words"))
+    first_word = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("n") - F.col("n_words")))
     found = (
         keyed.select("item", F.size("words").alias("n"), _shingle_hashes("words").alias("hashes"))
         # outer: else Spark would filter on the hashes below, and compute them there once more for every word
         .select("item", "n", F.posexplode_outer("hashes").alias("at", "shingle"))
         .join(places, "shingle")
-        .select("item", F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("n") - F.col("n_words"))).alias("first_word"), "n_words")
+        .select("item", first_word.alias("first_word"), "n_words", "item_key")
         .groupBy("item")
-        .agg(F.collect_set(F.struct("first_word", "n_words")).alias("windows"))
+        .agg(F.collect_set(F.struct("first_word", "n_words", "item_key")).alias("windows"))
     )
     windows = (
         keyed.join(saved(found, "benchmark-windows"), "item").dropDuplicates(["item"])
         .select("item", "doc_id", "words", F.explode("windows").alias("window"))
         .select("item", "doc_id", "window.*", F.slice("words", F.col("window.first_word") + 1, F.col("window.n_words")).alias("words"))
+        .withColumn("_own", _weighted_shingles("words"))
     )
-    windows = saved(_fingerprinted(windows, "words"), "benchmark-fingerprints")
-
-    items = _fingerprinted(items, "item_words")
-    index = items.select("item_id", "item_words", F.col("blocks").alias("item_blocks"), F.posexplode("blocks").alias("place", "block"))
-    index = index.withColumn("flip", F.explode(F.array(*map(F.lit, FLIPS)))).withColumn("block", F.expr("block ^ flip")).drop("flip")
-    index = small_enough_to_broadcast(saved(index, "benchmark-index"), 500_000)
-    distance = F.expr("aggregate(zip_with(blocks, item_blocks, (x, y) -> bit_count(x ^ y)), 0, (a, x) -> a + x)")
     weight = lambda shingles: F.aggregate(shingles, F.lit(0), lambda a, s: a + s["w"])
-    common = weight(F.array_intersect("_own", "_theirs"))
     return (
-        windows.select("*", F.posexplode("blocks").alias("place", "block"))
-        .join(index, ["place", "block"])
-        .where(distance <= RADIUS)
-        .dropDuplicates(["item", "first_word", "n_words", "item_id", "item_words"])
-        .withColumn("_own", _weighted_shingles("words"))
-        .withColumn("_theirs", _weighted_shingles("item_words"))
-        .withColumn("_common", common)
+        windows.join(small_enough_to_broadcast(items.select("item_id", "item_key", "_theirs"), 100_000), "item_key")
+        .withColumn("_common", weight(F.array_intersect("_own", "_theirs")))
         .withColumn("similarity", F.col("_common") / (weight(F.col("_own")) + weight(F.col("_theirs")) - F.col("_common")))
         .where(F.col("similarity") >= threshold)
         .groupBy("item", "doc_id", "item_id")

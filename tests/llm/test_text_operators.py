@@ -88,6 +88,24 @@ def test_benchmark_items_are_found(spark, docs, texts, empty):
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_items_with_another_ending_are_found(spark):
+    rng = random.Random(4)
+    asked, rows, expected = [], [], {}
+    for i in range(150):
+        words = sentence(rng, rng.randint(20, 50)).split()
+        other = words[:-2] + ["".join(rng.choices("ijklm", k=rng.randint(3, 16))) for _ in range(2)]
+        one, two = ({tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (words, other))
+        weight = lambda shingles: sum(len("".join(s)) for s in shingles)
+        asked.append((i, " ".join(words)))
+        rows.append((i, " ".join(["before", *other, "after"])))
+        if weight(one & two) >= 0.8 * weight(one | two):
+            expected[i] = weight(one & two) / weight(one | two)
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(asked, "item_id long, text string")
+    found = {r["doc_id"]: r for r in decontamination.benchmark_matches(docs, items).collect()}
+    assert len(expected) > 50 and set(expected) <= set(found)
+    assert all(found[i]["item_id"] == i and found[i]["similarity"] >= s - 1e-9 for i, s in expected.items())
+
+
 def test_mix_reaches_targets(spark, empty):
     rng = random.Random(5)
     rows = [(i, sentence(rng, rng.randint(1, 60)), "en", None if i % 3 == 0 else f"s{i % 3}", None, i) for i in range(600)]
