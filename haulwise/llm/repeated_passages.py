@@ -105,10 +105,16 @@ def _first(x: np.ndarray, names: list[str]) -> np.ndarray:
 
 
 def _dealt(x: np.ndarray, parts: int) -> pd.DataFrame:
-    """Packs the rows by part; equal names meet in one part.  Repeats seen here stay out of it, in parts below 0."""
+    """Packs the rows by part; equal names meet in one part.
+
+    Repeats seen here need not meet anything: they go without their names, spread evenly over as many parts below 0.
+    """
     x = _order(x)
     first = _first(x, ["gram", "run"])
-    part = np.where(first, (shingles.mixed(x["gram"]) % np.uint64(parts)).astype(np.int64), -1)
+    place = shingles.mixed(shingles.mixed(x["doc"].view(np.uint64)) + x["at"].view(np.uint64))
+    part = (shingles.mixed(np.where(first, x["gram"], place)) % np.uint64(parts)).astype(np.int64)
+    part[~first] = -1 - part[~first]
+    x["gram"][~first], x["run"][~first] = 0, 0
     order = np.argsort(part, kind="stable")
     x, part = x[order], part[order]
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(x)]

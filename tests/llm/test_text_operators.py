@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +71,16 @@ def test_passages_match_brute_force(docs, texts, empty):
     assert repeated_passages.without_repeated_passages(empty).count() == 0
 
 
+def test_repeats_within_a_batch_are_spread():
+    rows = np.zeros(8000, repeated_passages.NAMES)
+    rows["gram"], rows["run"], rows["doc"], rows["at"], rows["n"] = 5, 6, np.arange(8000) // 100, np.arange(8000) % 100, 1
+    dealt = repeated_passages._dealt(rows, 16)
+    sizes = dealt["packed"].map(len) // rows.itemsize
+    assert sizes.sum() == 8000 and sizes.max() < 1000
+    found = pd.concat(repeated_passages._repeats(iter([dealt.sort_values("part", ignore_index=True)])))
+    assert len(found.drop_duplicates(["doc", "at"])) == 7999 and not found["partly"].any()
+
+
 def test_repeated_lines_stay_once(docs, texts, empty):
     kept = fuzzy_lines.without_repeated_lines(docs)
     assert kept.columns == docs.columns
