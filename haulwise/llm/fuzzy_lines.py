@@ -33,7 +33,7 @@ def _line_keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(spread, np.cumsum(counts) - counts).view(np.int64)
 
 
-def _signed(parts: Iterator[pd.DataFrame], least_bytes: int) -> Iterator[pd.DataFrame]:
+def _signed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
         first = 0
         for texts in shingles.stretches(part["text"].tolist()):
@@ -42,7 +42,7 @@ def _signed(parts: Iterator[pd.DataFrame], least_bytes: int) -> Iterator[pd.Data
             place = np.arange(n_lines.sum()) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
             first += len(texts)
             flat = [line for own in lines for line in own]
-            keep = np.array([len(line) >= least_bytes for line in flat], bool)
+            keep = np.array([line.strip() != b"" for line in flat], bool)
             if not keep.any():
                 continue
             hashes, counts = shingles.character_shingles([x for x, k in zip(flat, keep) if k], WIDTH)
@@ -135,7 +135,7 @@ def _line_texts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["group", "item", "text"])
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_bytes: int = 40) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The lines of each document that repeat a line elsewhere, exactly or nearly.
 
     Lines are compared lower-cased, as sets of twelve-byte shingles.  Equal
@@ -143,7 +143,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_bytes: int = 4
     signature are candidates; candidates are compared exactly.  Of the lines
     linked by a similarity of ``threshold`` or more, directly or through
     others, the first stays: that of the lowest doc_id, and the first there.
-    Lines under ``least_bytes`` bytes are never removed.
+    Lines of fewer than twelve bytes have one shingle, so only equal ones are
+    linked.  Lines without a word are never removed.
 
     Returns item (a key of id and text), doc_id and ``repeats``: the places of
     such lines, from 0.  Null and empty texts have none.  Rows that repeat id
@@ -152,7 +153,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_bytes: int = 4
     """
     keyed = docs.select(document_key().alias("item"), "doc_id", F.lower("text").alias("text"))
     signed = saved(
-        keyed.select("item", "text").mapInPandas(lambda parts: _signed(parts, least_bytes), "item long, place int, line long, signature binary"), "line-signatures"
+        keyed.select("item", "text").mapInPandas(_signed, "item long, place int, line long, signature binary"), "line-signatures"
     )
     lines = saved(signed.groupBy("line").agg(F.min(F.struct("item", "place")).alias("at"), F.first("signature").alias("signature")), "distinct-lines")
 

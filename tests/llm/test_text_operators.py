@@ -90,6 +90,13 @@ def test_repeated_lines_stay_once(docs, texts, empty):
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
 
+def test_short_lines_stay_once(spark):
+    made_up = ["Read more\n\nfirst text\n \nShare this page with your friends", "second text\n\nread more\n \nshare this page with your friends!", "ok\nok\nno"]
+    docs = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")
+    found = {r["doc_id"]: r["repeats"] for r in fuzzy_lines.repeated_lines(docs).collect()}
+    assert found == {0: [], 1: [2, 4], 2: [1]}
+
+
 def test_benchmark_items_are_found(spark, docs, texts, empty):
     words = texts[3].split()
     items = spark.createDataFrame([(7, " ".join(words[20:60])), (8, "too short"), (9, None), (10, "it is none of the words above at all")], "item_id long, text string")
