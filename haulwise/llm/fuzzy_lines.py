@@ -17,8 +17,10 @@ from haulwise.llm.tables import document_key, saved
 WIDTH = 12
 #: A signature has ``BANDS`` bands of ``ROWS`` hash functions: lines of similarity 0.8 share a band in 99.1 of 100 cases.
 BANDS, ROWS = 12, 5
-#: Neighbours that a line is compared with in a bucket, besides the bucket's first line.
-NEAR = 64
+#: Buckets up to this size are compared in full; larger ones are split again and again, by other hash functions each time.
+BUCKET = 64
+#: Chance at most that a pair at the threshold never meets in the splits of a large bucket.
+MISS = 0.001
 
 
 def _lines(texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray]:
@@ -53,80 +55,92 @@ def _signed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _banded(parts: Iterator[pd.DataFrame], n_parts: int) -> Iterator[pd.DataFrame]:
-    """Packs a key, a sketch and the line for every band; equal keys meet in one part.
-
-    The sketch has four bits of each of eight hash functions of later bands.
-    """
+    """Packs a key and the line for every band; equal keys meet in one part."""
     for lines in parts:
         signs = np.frombuffer(b"".join(lines["signature"]), np.uint8).reshape(-1, BANDS * ROWS)
-        keys, sketches = [], []
+        keys = []
         for band in range(BANDS):
-            key, sketch = np.full(len(signs), band, np.uint64), np.zeros(len(signs), np.uint32)
+            key = np.full(len(signs), band, np.uint64)
             for row in range(ROWS):
                 key = key * np.uint64(256) + signs[:, band * ROWS + row]
-            for k in range(8):
-                sketch = sketch * np.uint32(16) + signs[:, ((band + 1) * ROWS + k) % (BANDS * ROWS)] % 16
             keys.append(shingles.mixed(key))
-            sketches.append(sketch)
-        key, sketch, line = np.concatenate(keys), np.concatenate(sketches), np.tile(lines["line"].to_numpy(), BANDS)
+        key, line = np.concatenate(keys), np.tile(lines["line"].to_numpy(), BANDS)
         part = ((key >> np.uint64(32)) % np.uint64(n_parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
-        key, sketch, line, part = key[order].astype(np.uint32), sketch[order], line[order], part[order]
+        key, line, part = key[order].astype(np.uint32), line[order], part[order]
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
-        pieces = [(int(part[a]), key[a:b].tobytes(), sketch[a:b].tobytes(), line[a:b].tobytes()) for a, b in zip(cuts, cuts[1:]) if b > a]
-        yield pd.DataFrame(pieces, columns=["part", "key", "sketch", "line"])
-
+        pieces = [(int(part[a]), key[a:b].tobytes(), line[a:b].tobytes()) for a, b in zip(cuts, cuts[1:]) if b > a]
+        yield pd.DataFrame(pieces, columns=["part", "key", "line"])
 
-def _band_links(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links lines of a bucket whose sketches agree in four places or more.
 
-    Each line meets its neighbours in the bucket and the bucket's first line.
-    A pair that earlier links already connect is not reported again.
-    """
+def _buckets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lines that share a band with another.  Buckets of the same lines have the same name, whatever their band."""
     for part in shingles.grouped(parts, ["part"]):
-        key, sketch = (np.frombuffer(b"".join(part[k]), np.uint32) for k in ("key", "sketch"))
-        line = np.frombuffer(b"".join(part["line"]), np.int64)
-        order = np.lexsort((line, key))
-        key, sketch, line = key[order], sketch[order], line[order]
-        label, low = np.arange(len(key)), np.arange(len(key))
-        first = np.searchsorted(key, key)
-
-        def linked(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
-            differ = sketch[a] ^ sketch[b]
-            differ |= differ >> 1
-            differ |= differ >> 2
-            close = (np.bitwise_count(differ & np.uint32(0x11111111)) <= 4) & (label[a] != label[b])
-            a, b = a[close], b[close]
-            if len(a):
-                shingles.join_groups(label, a, b)
-            return pd.DataFrame({"a": line[a], "b": line[b]})
-
-        for apart in range(1, NEAR):
-            low = low[: np.searchsorted(low, len(key) - apart)]
-            low = low[key[low] == key[low + apart]]
-            if not len(low):
-                break
-            yield linked(low, low + apart)
-        far = np.flatnonzero(np.arange(len(key)) - first >= NEAR)
-        yield linked(first[far], far)
-
-
-def _agreeing(parts: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
-    for part in parts:
-        one, two = (np.frombuffer(b"".join(part[k]), np.uint8).reshape(-1, BANDS * ROWS) for k in ("sign_a", "sign_b"))
-        yield part.loc[(one == two).mean(axis=1) >= least, ["a", "b"]]
+        key, line = np.frombuffer(b"".join(part["key"]), np.uint32), np.frombuffer(b"".join(part["line"]), np.int64)
+        order = np.argsort(key, kind="stable")
+        key, line = key[order], line[order]
+        first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        sizes = np.diff(np.append(first, len(key)))
+        name = np.repeat(np.add.reduceat(shingles.mixed(line.view(np.uint64)), first).view(np.int64), sizes)
+        shared = np.repeat(sizes > 1, sizes)
+        yield pd.DataFrame({"bucket": name[shared], "line": line[shared]})
+
+
+def _compared(rows: np.ndarray, group: np.ndarray, signs: np.ndarray, label: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of ``rows`` of one group (numbers that rise) whose signatures agree, but for pairs that such links already connect."""
+    first, low = np.flatnonzero(np.diff(group, prepend=-1)), np.arange(len(rows))
+    for apart in range(1, int(np.bincount(group).max(initial=0))):
+        low = low[: np.searchsorted(low, len(rows) - apart)]
+        low = low[group[low] == group[low + apart]]
+        if apart & (apart - 1) == 0:  # groups that are connected as a whole are done
+            own = label[rows]
+            low = low[(np.minimum.reduceat(own, first) != np.maximum.reduceat(own, first))[group[low]]]
+        if not len(low):
+            return
+        one, two = rows[low], rows[low + apart]
+        fresh = label[one] != label[two]
+        one, two = one[fresh], two[fresh]
+        close = (signs[one] == signs[two]).mean(axis=1) >= least
+        if close.any():
+            shingles.join_groups(label, one[close], two[close])
+            yield one[close], two[close]
+
+
+def _agreeing(parts: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    """Links lines of a bucket whose signatures agree nearly as often as ``threshold``."""
+    # an estimate is rarely more than four deviations too low
+    least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / (BANDS * ROWS))
+    for piece, bucket in shingles.whole_groups(parts, ["bucket"]):
+        signs = np.frombuffer(b"".join(piece["signature"]), np.uint8).reshape(-1, BANDS * ROWS)
+        line, label, sizes = piece["line"].to_numpy(), np.arange(len(piece)), np.bincount(bucket - bucket[0])
+        ends = np.cumsum(sizes)
+        small = np.flatnonzero(np.repeat(sizes <= BUCKET, sizes))
+        links = list(_compared(small, np.unique(bucket[small], return_inverse=True)[1], signs, label, least))
+        for k in np.flatnonzero(sizes > BUCKET):
+            rng = np.random.default_rng(9)
+            rows = np.arange(ends[k] - sizes[k], ends[k])
+            # each function about halves a bucket of lines that are not near copies
+            depth = math.ceil(math.log2(sizes[k] / BUCKET))
+            for _ in range(math.ceil(math.log(MISS) / math.log(1 - threshold**depth))):
+                if (label[rows] == label[rows[0]]).all():
+                    break
+                key = np.zeros(len(rows), np.uint64)
+                for function in rng.permutation(BANDS * ROWS)[:depth]:
+                    key = shingles.mixed(key * np.uint64(256) + signs[rows, function] + np.uint64(1))
+                order = np.argsort(key, kind="stable")
+                links += _compared(rows[order], np.unique(key[order], return_inverse=True)[1], signs, label, least)
+        for one, two in links:
+            yield pd.DataFrame({"a": line[one], "b": line[two]})
 
 
 def _candidates(lines: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between lines that share a band and whose signatures agree nearly as often as ``threshold``."""
     n_parts = 4 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    banded = lines.select("line", "signature").mapInPandas(lambda b: _banded(b, n_parts), "part long, key binary, sketch binary, line binary")
-    links = banded.repartition("part").sortWithinPartitions("part").mapInPandas(_band_links, "a long, b long")
-    links = saved(links.where("a <> b").distinct(), "line-candidates")
-    signature = lambda end: lines.select(F.col("line").alias(end), F.col("signature").alias(f"sign_{end}"))
-    # an estimate is rarely more than four deviations too low
-    least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / (BANDS * ROWS))
-    return links.join(signature("a"), "a").join(signature("b"), "b").mapInPandas(lambda b: _agreeing(b, least), "a long, b long")
+    banded = lines.select("line", "signature").mapInPandas(lambda b: _banded(b, n_parts), "part long, key binary, line binary")
+    buckets = banded.repartition("part").sortWithinPartitions("part").mapInPandas(_buckets, "bucket long, line long")
+    buckets = saved(buckets.distinct(), "line-buckets")
+    signed = buckets.join(lines.select("line", "signature"), "line").repartition("bucket").sortWithinPartitions("bucket", "line")
+    return signed.mapInPandas(lambda b: _agreeing(b, threshold), "a long, b long")
 
 
 def _line_texts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

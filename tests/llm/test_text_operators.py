@@ -97,6 +97,15 @@ def test_short_lines_stay_once(spark):
     assert found == {0: [], 1: [2, 4], 2: [1]}
 
 
+def test_near_lines_are_found_among_many_of_one_template(spark):
+    rng = random.Random(6)
+    made_up = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    template, own = made_up(110), [made_up(100) for _ in range(10_000)]
+    texts = ["\n".join(template + x for x in own), "\n".join(template + x[:-18] + made_up(18) for x in own)]
+    found = {r["doc_id"]: r["repeats"] for r in fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found[0] == [] and len(found[1]) >= 9900
+
+
 def test_benchmark_items_are_found(spark, docs, texts, empty):
     words = texts[3].split()
     items = spark.createDataFrame([(7, " ".join(words[20:60])), (8, "too short"), (9, None), (10, "it is none of the words above at all")], "item_id long, text string")
