@@ -60,7 +60,7 @@ def training_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group and number of links of every document under a similarity of 0.8 on five-word sequences."""
-    return similarity_join.similar_documents(_table(spark, sf_dir, "documents")).drop("item")
+    return similarity_join.similar_documents(_table(spark, sf_dir, "documents")).drop("item", "group_key")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

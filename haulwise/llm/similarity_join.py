@@ -79,7 +79,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, r
 
     Returns one row per row of ``docs``: item (a key of id and text), doc_id,
     copy_of (lowest doc_id with the same words), group_id (lowest doc_id of
-    the linked group) and n_links (other texts that its text is linked with).
+    the linked group), n_links (other texts that its text is linked with) and
+    group_key, which tells groups apart whose lowest doc_id is equal or null.
     A text of fewer than ``width`` words has one sequence of all of them.
     Null, empty and blank texts are linked with nothing and form no group.
     A null doc_id comes last among the ids of a group.
@@ -116,8 +117,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """
     found = similar_documents(docs)
     lead = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "item"))
-    groups = found.groupBy("group_id", F.when(F.col("group_id").isNull(), F.col("item")).alias("unnamed")).agg(lead.alias("lead"), F.count(F.lit(1)).alias("n"))
-    kept = groups.select(F.col("lead.item").alias("_item"))
+    kept = found.groupBy("group_key").agg(lead.alias("lead")).select(F.col("lead.item").alias("_item"))
     keyed = docs.withColumn("_item", document_key())
     repeated = found.groupBy(F.col("item").alias("_item")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_item")
     kept = kept.join(repeated.withColumn("_repeated", F.lit(True)), "_item", "left")
@@ -134,5 +134,8 @@ def with_lowest_ids(rows: DataFrame) -> DataFrame:
         rows.select("item", "doc_id", "words", "component", "n_links")
         .join(copies.select("words", "copy_of"), "words")
         .join(groups, "component", "left")
-        .select("item", "doc_id", "copy_of", F.coalesce("group_id", "copy_of").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select(
+            "item", "doc_id", "copy_of", F.coalesce("group_id", "copy_of").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("component", "words").alias("group_key"),
+        )
     )

@@ -57,6 +57,14 @@ def test_similar_documents_match_brute_force(docs, texts, empty):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, *range(3, len(texts))]
 
 
+def test_groups_with_equal_or_no_ids_stay_apart(spark):
+    rng = random.Random(8)
+    one, two, three = (sentence(rng, 60) for _ in range(3))
+    rows = [(1, one), (1, two), (None, three), (None, three + " more")]
+    kept = similarity_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 3 and {one, two} < {r["text"] for r in kept}
+
+
 def test_passages_match_brute_force(docs, texts, empty):
     found = {r["doc_id"]: r for r in repeated_passages.without_repeated_passages(docs).collect()}
     seen = set()
