@@ -205,7 +205,8 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     each get their row.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    text = docs.select("doc_id", "held_out", F.lower("text").alias("text"))
+    # the model takes every byte over 127 for a letter, so texts of dashes or emoji only are emptied here
+    text = docs.select("doc_id", "held_out", F.when(F.regexp_like("text", F.lit(r"\p{L}")), F.lower("text")).alias("text"))
     return text.mapInArrow(
         lambda batches: _labelled(batches, model),
         f"doc_id {kind}, held_out boolean, lang_pred string, score double, spans array<struct<lang: string, first_word: int, n_words: int>>",

@@ -195,10 +195,11 @@ def test_languages_are_learned(spark):
     letters = {"aa": "abcde", "bb": "vwxyz"}
     rows = [(i, sentence(rng, 40, letters[lang]), lang, False) for i in range(40) for lang in letters]
     model = language_labels.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, held_out boolean").select("text", "lang"), chains=300)
-    asked = [sentence(rng, 30, "abcde") + " " + sentence(rng, 10, "vwxyz"), sentence(rng, 5, "vwxyz"), None, "", "12 34"]
+    asked = [sentence(rng, 30, "abcde") + " " + sentence(rng, 10, "vwxyz"), sentence(rng, 5, "vwxyz"), None, "", "12 34", "12 – 34 “5” 😀"]
     docs = spark.createDataFrame([(i, t, False) for i, t in enumerate(asked)], "doc_id long, text string, held_out boolean")
     found = {r["doc_id"]: r for r in language_labels.label_languages(docs, model).collect()}
-    assert [found[i]["lang_pred"] for i in range(5)] == ["aa", "bb", "und", "und", "und"]
+    assert [found[i]["lang_pred"] for i in range(6)] == ["aa", "bb", "und", "und", "und", "und"]
+    assert found[5]["score"] == 0 and found[5]["spans"] == []
     assert [tuple(s) for s in found[0]["spans"]] == [("aa", 0, 30), ("bb", 30, 10)]
 
 
