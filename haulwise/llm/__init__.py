@@ -13,5 +13,8 @@ to the standard tables of a folder.
 * ``repeated_passages`` - removal of long byte strings that occur earlier
 * ``fuzzy_lines``       - one line of each group of nearly equal lines
 * ``similarity_join``   - documents linked by shared word sequences
+* ``exact_copies``      - one document of each group with equal texts
+* ``importance_sampling`` - documents that resemble a target text collection
+* ``centroid_clusters`` - clusters of embeddings around centroids
 * ``chat_snapshots``    - maximal conversations, rendered for training
 """

@@ -6,13 +6,16 @@ Each function takes ``(spark, sf_dir)``; ``sf_dir`` holds the tables as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from haulwise.llm import (
     adaptive_quality,
+    centroid_clusters,
     chat_snapshots,
     decontamination,
+    exact_copies,
     fuzzy_lines,
+    importance_sampling,
     language_labels,
     repeated_passages,
     similarity_join,
@@ -20,6 +23,7 @@ from haulwise.llm import (
     toxicity,
     url_rules,
 )
+from haulwise.llm.tables import lower_ascii, saved
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -103,3 +107,28 @@ def document_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier."""
     kept = repeated_passages.without_repeated_passages(_table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The document that stands for each text, the number of copies, and a digest of the text."""
+    marked = exact_copies.mark_copies(_table(spark, sf_dir, "documents"))
+    text = lower_ascii(F.coalesce("text", F.lit("")))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2(text, 256).alias("text_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by their likeness to the benchmark texts."""
+    return importance_sampling.draw_like_target(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster and squared distance of every embedding, with the inertia and a digest of the centroid."""
+    labels, centroids = centroid_clusters.cluster_vectors(_table(spark, sf_dir, "embeddings"))
+    labels = saved(labels, "cluster-labels")
+    numbers = F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    clusters = labels.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = clusters.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # one row per cluster
+    clusters = clusters.join(centroids.select("cluster", F.sha2(numbers, 256).alias("centroid_sha256")), "cluster")
+    return labels.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from haulwise.paths import new_run_dir
@@ -36,6 +38,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A to Z in lower case and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A key for a document: equal for rows that repeat both id and text."""
     return F.xxhash64(F.col(doc_id), F.col(text))
