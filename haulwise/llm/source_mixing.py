@@ -53,12 +53,12 @@ def mix_sources(
     source of its own.  ``preference`` (over 0, default 1) makes a document
     more or less likely than others of its source.
 
-    A document's expected copies are its preference scaled to its source's
-    target, between the whole copies that the target has of every document
-    and one more.  The whole part is certain.  For the rest,
-    documents are ranked by random odds divided by the odds of their
-    fractional part (Pareto order sampling), and those first in rank get one
-    more copy until the source's target is reached, to the nearest document.
+    Every document gets as many certain copies as the target has of its whole
+    source.  For the rest, a document's inclusion is its preference scaled to
+    the target, less the certain copies.  Documents are ranked by random odds
+    divided by the odds of their inclusion (Pareto order sampling), and those
+    first in rank get one more copy until the source's target is reached, to
+    the nearest document.
     The random numbers are hashes of id, text and seed, so reruns agree.
 
     Returns doc_id, source, size, source_size, target, copies and ``taken``
@@ -83,15 +83,13 @@ def mix_sources(
     targets = saved(water_fill(totals, budget_ratio, max_copies), "mix-targets").withColumnRenamed("source", "of_source")
 
     u = (F.pmod("draw", F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    whole = F.floor(F.try_divide(F.col("target"), F.col("source_size")))
-    preferred = F.try_divide(F.col("target") * F.col("preference"), F.col("preferred_size"))
-    expected = F.least(F.lit(float(max_copies)), whole + 1, F.greatest(whole, preferred))
+    certain = F.least(F.lit(max_copies), F.floor(F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))))
+    expected = F.coalesce(F.try_divide(F.col("target") * F.col("preference"), F.col("preferred_size")), F.lit(0.0))
     # kept off 0 and 1, where odds are not finite
-    inclusion = F.greatest(F.lit(0.01), F.least(F.lit(0.99), F.col("expected") - F.col("certain")))
+    inclusion = F.greatest(F.lit(0.01), F.least(F.lit(0.99), expected - F.col("certain")))
     ranked = (
         slim.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
-        .withColumn("expected", F.coalesce(expected, F.lit(0.0)))
-        .withColumn("certain", F.floor("expected"))
+        .withColumn("certain", certain)
         .withColumn("ratio", u / (1 - u) / (inclusion / (1 - inclusion)))
         .withColumn("rank", F.col("ratio") / (1 + F.col("ratio")))
         .withColumn("slice", F.floor(F.col("rank") * SLICES))
