@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from haulwise.llm import shingles
-from haulwise.llm.tables import balanced_sample
+from haulwise.llm.tables import sampled_texts
 
 #: Size of the table that word features are hashed to.
 SLOTS = 1 << 15
@@ -95,15 +95,16 @@ def forward_backward(scores: np.ndarray, counts: np.ndarray, transition: np.ndar
     return both / both.sum(axis=1, keepdims=True)
 
 
-def fit_languages(labelled: DataFrame, max_rows: int = 1200, chains: int = 6000, rounds: int = 40) -> LanguageModel:
-    """Learns from ``labelled`` (text, lang), of which it takes at most ``max_rows`` rows.
+def fit_languages(labelled: DataFrame, max_rows: int = 1200, chains: int = 6000, rounds: int = 40, most_chars: int = 20_000) -> LanguageModel:
+    """Learns from ``labelled`` (text, lang), of which it takes at most ``max_rows`` rows and ``most_chars`` characters of each.
 
     Every word of a document carries the document's language.  The chains
     trained on splice passages of different documents, so that changes of
     language occur and transitions can be learned.  Without a labelled text
     there is no language to predict.
     """
-    rows = balanced_sample(labelled.where("lang is not null and text is not null").select("text", "lang"), "lang", max_rows).collect()
+    drawn = sampled_texts(labelled.where("lang is not null and text is not null"), "lang", max_rows)
+    rows = sorted(drawn.select(F.substring("text", 1, most_chars).alias("text"), "lang").collect())  # the same order in every run
     languages = tuple(sorted({row["lang"] for row in rows}))
     texts = [row["text"].lower().encode("utf-8", "replace") for row in rows]
     data, start, stop, owner = _words(texts) if rows else (np.zeros(1, np.uint8), *[np.zeros(0, np.int64)] * 3)

@@ -92,7 +92,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
     labels = _table(spark, sf_dir, "labels").where(~_held_out(4, 2)).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(_table(spark, sf_dir, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -65,3 +65,13 @@ def balanced_sample(df: DataFrame, by: str, max_rows: int) -> DataFrame:
     counts = df.groupBy(F.col(by).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
     draw = (F.pmod(F.xxhash64(F.lit(11), *df.columns), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     return df.join(counts, F.col(by) == F.col("_value")).orderBy(-F.log(draw) * F.col("_n")).limit(max_rows).select(df.columns)
+
+
+def sampled_texts(docs: DataFrame, by: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows of ``docs`` (text and ``by``), drawn as by ``balanced_sample``.
+
+    Only hashes are sorted.  The few texts drawn are fetched afterwards.
+    """
+    keyed = docs.select(F.xxhash64("text", by).alias("item"), "text", by)
+    drawn = balanced_sample(keyed.select("item", by).distinct(), by, max_rows).select("item")
+    return keyed.join(F.broadcast(drawn), "item", "left_semi").dropDuplicates(["item"]).drop("item")

@@ -87,20 +87,24 @@ def linear_classifier(present: np.ndarray, target: np.ndarray, rounds: int = 400
     return weights[:-1], float(weights[-1])
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 6000) -> ToxicityModel:
-    """Learns a model from ``labelled`` (text, toxic 0/1), of which it takes at most ``max_rows`` rows.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> ToxicityModel:
+    """Learns a model from at most ``max_rows`` of the ``docs`` (doc_id, text) that have ``labels`` (doc_id, toxic 0/1).
 
+    The sample is drawn from the labels alone, before any text is read.
     Labels serve to find terms.  The terms are dealt to voters, beside a
     lexicon of insults, patterns, and counts of terms.  A label model weighs
     the voters, and the classifier is trained on its posterior labels.  Rows
     with a null label are skipped; without both labels every score is 0.
     """
-    labelled = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    totals = {row["toxic"]: row["n"] for row in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    totals = {row["toxic"]: row["n"] for row in labels.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(totals) < 2:
         return ToxicityModel((), (), -30.0)
-    sample = balanced_sample(labelled, "toxic", max_rows).checkpoint()
+    drawn_labels = F.broadcast(balanced_sample(labels, "toxic", max_rows))
+    sample = docs.select("doc_id", "text").join(drawn_labels, "doc_id").select("text", "toxic").checkpoint()
     drawn = {row["toxic"]: row["n"] for row in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(drawn) < 2:
+        return ToxicityModel((), (), -30.0)
     terms = toxic_terms(sample, drawn.get(1, 0), drawn.get(0, 0))
     terms += [w for w in INSULTS if w not in terms]
     found = with_features(sample).select(

@@ -153,6 +153,32 @@ def test_mix_reaches_targets(spark, empty):
     assert source_mixing.mix_by_words(empty).count() == 0
 
 
+def plain_targets(sizes, weights, ratio, most):
+    """Shares out the budget by weight; full sources drop out and the rest is shared again."""
+    left, target, open_ = ratio * sum(sizes.values()), {}, set(sizes)
+    while open_:
+        level = left / sum(weights[s] for s in open_)
+        full = {s for s in open_ if level * weights[s] > most * sizes[s]}
+        for s in full or open_:
+            target[s] = most * sizes[s] if full else level * weights[s]
+        left -= sum(target[s] for s in full)
+        open_ = open_ - full if full else set()
+    return target
+
+
+def test_mix_meets_targets_of_uneven_sources(spark):
+    # source b holds many short texts and few long ones, which are far likelier
+    made_up = [("a", 1000)] * 50 + [("b", 10)] * 4200 + [("b", 900)] * 20 + [("c", 300)] * 20 + [(None, 40)] * 300
+    docs = spark.createDataFrame([(i, "word " * n, s) for i, (s, n) in enumerate(made_up)], "doc_id long, text string, source string")
+    sizes = {s: sum(n for t, n in made_up if t == s) for s in ("a", "b", "c", None)}
+    expected = plain_targets(sizes, {"a": 3, "b": 1, "c": 2, None: 3}, 1.5, 2)
+    mixed = source_mixing.mix_by_words(docs)
+    for row in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max("copies").alias("most")).collect():
+        source = row["source"]
+        assert row["target"] == pytest.approx(expected[source]) and row["most"] <= 2
+        assert abs(row["taken"] - expected[source]) <= max(n for s, n in made_up if s == source) / 2
+
+
 def test_repeated_words_and_lines_are_counted(spark, texts, docs, empty):
     def repeated(words):
         windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
@@ -205,8 +231,9 @@ def test_languages_are_learned(spark):
 
 def test_toxic_terms_are_learned(spark):
     rng = random.Random(2)
-    rows = [(sentence(rng, 30) + (" zorkish zorkan zorkel" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(300)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    rows = [(i, sentence(rng, 30) + (" zorkish zorkan zorkel" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(300)]
+    learned_from = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(learned_from.drop("toxic"), learned_from.drop("text"))
     docs = spark.createDataFrame([(0, "a zorkish and zorkan thing zorkel"), (1, sentence(rng, 20)), (2, None), (3, "")], "doc_id long, text string")
     score = {r["doc_id"]: r["toxicity"] for r in toxicity.toxicity_scores(docs, model).collect()}
     assert score[0] >= 0.3 and max(score[1], score[2], score[3]) < 0.3
