@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from haulwise.llm import shingles
 from haulwise.llm.components import BUCKET, candidate_links, connected_components, exact_links
-from haulwise.llm.tables import document_key, saved
+from haulwise.llm.tables import document_key, saved, small_enough_to_broadcast
 
 #: Hash functions of a signature.
 FUNCTIONS = 128
@@ -25,7 +25,7 @@ def runs_for(threshold: float, recall: float) -> int:
 
 
 def _signed(parts: Iterator[pd.DataFrame], width: int, runs: int) -> Iterator[pd.DataFrame]:
-    """Signatures, and for each run the tokens that the document follows down its path."""
+    """Signatures, and for each run the tokens that the document follows down its path; null for texts without words."""
     rng = np.random.default_rng(5)
     paths = np.array([rng.permutation(FUNCTIONS)[:DEPTH] for _ in range(runs)])
     for part in parts:
@@ -33,16 +33,13 @@ def _signed(parts: Iterator[pd.DataFrame], width: int, runs: int) -> Iterator[pd
         for texts in shingles.stretches(part["text"].tolist()):
             hashes, counts = shingles.word_shingles(texts, width)
             found = shingles.signatures(hashes, counts, FUNCTIONS)
-            keys = part["item"].to_numpy()[first : first + len(texts)][counts > 0]
-            copies = part["words"].to_numpy()[first : first + len(texts)][counts > 0]
-            first += len(texts)
             followed = found[:, paths.ravel()].astype(np.uint32)
-            yield pd.DataFrame({
-                "item": keys,
-                "words": copies,
-                "signature": [x.tobytes() for x in found.astype(np.uint16)],
-                "tokens": [x.tobytes() for x in followed],
-            })
+            own = part.iloc[first : first + len(texts)][["item", "doc_id", "words"]].reset_index(drop=True)
+            first += len(texts)
+            full = np.flatnonzero(counts > 0)
+            own["signature"] = pd.Series([x.tobytes() for x in found.astype(np.uint16)], full, object)
+            own["tokens"] = pd.Series([x.tobytes() for x in followed], full, object)
+            yield own.replace({np.nan: None})
 
 
 def path_candidates(signed: DataFrame, runs: int, threshold: float) -> DataFrame:
@@ -90,23 +87,28 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, r
     # a text without words is equal to itself only
     keyed = keyed.withColumn("words", F.when(plain == "", F.xxhash64("item", F.lit("blank"))).otherwise(F.xxhash64(plain)))
     runs = runs_for(threshold, recall)
-    signed = saved(
-        keyed.select("item", "words", "text").mapInPandas(
-            lambda parts: _signed(parts, width, runs), "item long, words long, signature binary, tokens binary"
+    # ids travel as text, which keeps null and large numbers as they are
+    texts = keyed.select("item", F.col("doc_id").cast("string").alias("doc_id"), "words", "text")
+    every = saved(
+        texts.mapInPandas(
+            lambda parts: _signed(parts, width, runs), "item long, doc_id string, words long, signature binary, tokens binary"
         ),
         "signatures",
     )
+    signed = every.where("signature is not null")
     first = signed.groupBy("words").agg(F.min("item").alias("item"))
     distinct = saved(signed.join(first, ["words", "item"], "left_semi").dropDuplicates(["item"]), "distinct-texts")
     near = connected_components(path_candidates(distinct, runs, threshold))
     near = near.select("item", F.col("component").alias("group"))
-    members = keyed.join(near, "item").dropDuplicates(["item"]).select("group", "item", "text")
+    # candidates are few next to all texts, which then need not move
+    members = keyed.join(small_enough_to_broadcast(saved(near, "candidates"), 2_000_000), "item").dropDuplicates(["item"]).select("group", "item", "text")
     members = saved(members, "compared-texts")
     found = saved(exact_links(members, lambda texts: shingles.word_shingles(texts, width), threshold), "exact-links")
     groups = connected_components(found.select(F.col("item").alias("a"), F.col("near").alias("b")))
     counts = found.groupBy("item").agg(F.sum("n_links").alias("n_links"))
     per_text = first.join(groups, "item").join(counts, "item").select("words", "component", "n_links")
-    return with_lowest_ids(saved(keyed.select("item", "doc_id", "words").join(per_text, "words", "left"), "linked-texts"))
+    rows = every.select("item", F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "words")
+    return with_lowest_ids(saved(rows.join(per_text, "words", "left"), "linked-texts"))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
