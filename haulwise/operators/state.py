@@ -163,12 +163,12 @@ def mark_recorded(docs: DataFrame, ledger: DataFrame, pipeline: str) -> DataFram
     The ledger is first semi-joined to the batch's keys, so only matching
     entries travel to the final join, however long the ledger grows.
     """
-    keys = docs.where(F.col("natural_key").isNotNull()).select("natural_key").distinct()
-    hits = ledger_keys(ledger, pipeline).join(keys, "natural_key", "left_semi")
-    hits = hits.withColumn("in_ledger", F.lit(True))
-    return docs.join(hits, "natural_key", "left").withColumn(
-        "in_ledger", F.coalesce(F.col("in_ledger"), F.lit(False))
-    )
+    keyed = docs.where(F.col("natural_key").isNotNull())
+    hits = ledger_keys(ledger, pipeline).join(keyed.select("natural_key").distinct(), "natural_key", "left_semi")
+    marked = keyed.join(hits.withColumn("in_ledger", F.lit(True)), "natural_key", "left")
+    # rows without a key stay out of the join, where they would all meet in one task
+    unkeyed = docs.where(F.col("natural_key").isNull()).withColumn("in_ledger", F.lit(False))
+    return marked.withColumn("in_ledger", F.coalesce(F.col("in_ledger"), F.lit(False))).unionByName(unkeyed)
 
 
 def ledger_lookup(keys: DataFrame, current: DataFrame, pipeline: str) -> DataFrame:

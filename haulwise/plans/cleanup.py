@@ -2,8 +2,9 @@
 
 Resolves versions first, then drops the current entries of the export
 pipelines whose terminal time (sent, else failed) is before ``now -
-retention``.  Other pipelines are never touched.  The result is written as a
-new ledger snapshot in a new folder; the input stays as it was.
+retention``.  Other pipelines are never touched.  The result replaces the
+parts of the ledger that were read, so the next ticks open few files; the
+input stays as it was.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ EXPORT_PIPELINES = ("trace", "milestone")
 
 
 def cleanup(ledger: LedgerStore, now, retention: timedelta = S.DEFAULT_RETENTION,
-            pipelines: Sequence[str] = EXPORT_PIPELINES) -> tuple[DataFrame, str]:
-    """Purge expired entries; returns per-pipeline counts with a 'total' row, and the snapshot path."""
+            pipelines: Sequence[str] = EXPORT_PIPELINES) -> tuple[DataFrame, DataFrame]:
+    """Purge expired entries; returns per-pipeline counts with a 'total' row, and the entries left."""
     cutoff = C.to_utc_naive(now) - retention
     return ledger.purge(list(pipelines), cutoff)

@@ -60,7 +60,8 @@ def main(argv=None) -> int:
     )
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     if args.job == "cleanup":
-        counts, snapshot = cleanup(state.ledger, now, timedelta(days=args.retention_days))
+        counts, _ = cleanup(state.ledger, now, timedelta(days=args.retention_days))
+        state.cursors.merge()
         for row in counts.collect():
             print(json.dumps(row.asDict()))
         return 0

@@ -8,9 +8,10 @@ each export pipeline this report rereads both stretches against the ledger:
 * ``overlap_rows``: valid document rows stamped in ``(cursor - overlap, cursor]``;
   ``overlap_recorded_rows`` of them already hold a ledger entry (absorbed),
   ``overlap_new_rows`` do not and will be sent by the next tick (caught late);
-* ``missed_rows``/``missed_keys``: valid rows stamped in
-  any earlier time up to ``cursor - overlap`` whose key has no entry: no future
-  tick rereads them, so they are lost unless replayed by hand.
+* ``missed_rows``/``missed_keys``: valid rows stamped up to ``cursor - overlap``
+  whose key has no entry: no future tick rereads them, so they are lost unless
+  replayed by hand.  The report goes back as far as the ledger keeps entries,
+  since older documents may have been sent and purged.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from haulwise.sources.tables import FreightSources
 
 def overlap_report(spark: SparkSession, src: FreightSources, ledger: DataFrame, cursor_log: DataFrame,
                    codes, pipelines=("trace", "milestone"),
-                   overlap: timedelta = S.DEFAULT_OVERLAP) -> DataFrame:
+                   overlap: timedelta = S.DEFAULT_OVERLAP, retention: timedelta = S.DEFAULT_RETENTION) -> DataFrame:
     cur = {r["pipeline"]: r["last_synced_at_utc"] for r in
            S.current_cursors(cursor_log.where(F.col("pipeline").isin(list(pipelines)))).collect()}
     parts = []
@@ -37,7 +38,7 @@ def overlap_report(spark: SparkSession, src: FreightSources, ledger: DataFrame,
         if c is None:
             continue
         edge = c - overlap
-        docs = feed.transform(feed.extract(src, None, c, codes))
+        docs = feed.transform(feed.extract(src, c - retention, c, codes))
         docs = S.mark_recorded(docs.where(F.col("reason").isNull()), ledger, p)
         in_overlap = F.col("updated_at_utc") > F.lit(edge.isoformat(sep=" ")).cast("timestamp_ntz")
         missed = ~in_overlap & ~F.col("in_ledger")

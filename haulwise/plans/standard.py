@@ -296,12 +296,10 @@ def milestone_ledger_dedup(spark, folder):
 
 
 def ledger_purge(spark, folder, pipeline="trace", cutoff=PURGE_CUTOFF):
-    """Purge one pipeline at ``cutoff``; the remaining ledger is a new snapshot."""
+    """Purge one pipeline at ``cutoff``; returns the remaining ledger."""
     st = fresh_state(spark, folder, "ledger-purge")
-    _, snapshot = st.ledger.purge([pipeline], cutoff)
-    return spark.read.schema(schemas.DELIVERY_LEDGER).parquet(snapshot).select(
-        *S.LEDGER_KEY, *S.LEDGER_VALUE_COLUMNS
-    )
+    _, left = st.ledger.purge([pipeline], cutoff)
+    return left.select(*S.LEDGER_KEY, *S.LEDGER_VALUE_COLUMNS)
 
 
 def ledger_cleanup(spark, folder, now=CLEANUP_NOW):

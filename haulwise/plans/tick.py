@@ -11,14 +11,16 @@ Side effects happen in a fixed order, each as one write under the run folder:
    once, so ids and documents never change when later steps re-read them);
 2. ``plan``: each row's outcome before delivery (invalid, bad zone, ledger
    or batch dedup, or to be sent), fixed before the ledger changes;
-3. ``replies``: the delivery results, written once; ledger, log and tally read
-   this copy and never post again;
+3. ``replies``: the delivery results, saved in steps while documents go out;
+   ledger, log and tally read this copy and never post again;
 4. ``outcomes`` and ``quarantine``: the per-row log and the rows set aside;
-5. a ledger batch with the sent and rejected keys;
+5. a ledger batch with the sent and rejected keys, which also marks the run as ended;
 6. the cursor commit, last, and only when no row failed transiently.
 
-A crash between 3 and 5 resends those keys next tick: delivery is at least
-once.  Coverage diagnostics are written too; their failure never stops a tick.
+If a tick breaks off between 3 and 5, the next one of its pipeline takes over
+the saved replies and posts only the other documents.  Only those of the step
+that was under way can go out twice.  Coverage diagnostics are written too;
+their failure never stops a tick.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from typing import Callable, Optional, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise import schemas
+from haulwise import paths, schemas
 from haulwise.functions import columns as C
 from haulwise.operators import delivery as DL
 from haulwise.operators import extract as X
@@ -78,6 +80,10 @@ class TickOptions:
     max_in_flight: int = 5
     retry: DL.RetryPolicy = DL.RetryPolicy()
     coverage: bool = True
+    #: about so many documents go out before their replies are saved
+    save_every: int = 20_000
+    #: SQL for the step, from 0 on, in which a document goes out; by Ship ID if empty
+    step_of: str = ""
 
 
 def _now() -> datetime:
@@ -189,6 +195,46 @@ def deliver_rows(rows: DataFrame, feed: Feed, transport_factory, options: TickOp
     )
 
 
+def deliver_in_steps(to_send: DataFrame, feed: Feed, transport_factory, options: TickOptions, out: str) -> None:
+    """Delivers ``to_send`` step by step; the replies of each are saved under ``out`` before the next begins.
+
+    All documents of a Ship ID go out in the same step, so they stay in order.
+    """
+    steps = max(1, -(-to_send.count() // options.save_every))
+    step = F.pmod(F.xxhash64("group_key"), F.lit(steps))
+    if options.step_of:
+        step = F.expr(options.step_of)
+        steps = 1 + (to_send.agg(F.max(step)).first()[0] or 0)
+    for n in range(steps):
+        rows = to_send.where(step == n) if steps > 1 else to_send
+        deliver_rows(rows, feed, transport_factory, options).write.parquet(f"{out}/step={n:06d}")
+
+
+def saved_replies(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The replies that a run has saved so far, in full steps, with those that it took over."""
+    steps = [f"{run_dir}/replies/{n}" for n in paths.list_dirs(spark, f"{run_dir}/replies")]
+    saved = [path for path in [*steps, f"{run_dir}/taken_over"] if paths.is_committed(spark, path)]
+    if not saved:
+        return spark.createDataFrame([], schemas.DELIVERY_RESULT)
+    return spark.read.schema(schemas.DELIVERY_RESULT).parquet(*saved)
+
+
+def _take_over(spark: SparkSession, broken: Sequence[str], run_dir: str) -> DataFrame:
+    """Saves and returns the replies of runs that broke off, one per key.
+
+    Transient failures count only if the run repeats the broken one; a later
+    run tries those documents again.
+    """
+    final = F.col("status") != "failed_transient"
+    replies = spark.createDataFrame([], schemas.DELIVERY_RESULT)
+    for run in broken:
+        found = saved_replies(spark, run)
+        replies = replies.unionByName(found if run.rpartition("-")[0] == run_dir.rpartition("-")[0] else found.where(final))
+    one = F.max_by(F.struct(*replies.columns), F.when(final, 1).otherwise(0)).alias("r")
+    replies.groupBy("natural_key").agg(one).select("r.*").write.parquet(f"{run_dir}/taken_over")
+    return spark.read.schema(schemas.DELIVERY_RESULT).parquet(f"{run_dir}/taken_over")
+
+
 def process_rows(
     spark: SparkSession,
     feed: Feed,
@@ -203,12 +249,16 @@ def process_rows(
     prepared.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(f"{run_dir}/rows")
     rows = spark.read.parquet(f"{run_dir}/rows")
 
-    plan_outcomes(rows, state.ledger.read(), feed.name).write.parquet(f"{run_dir}/plan")
+    recorded = state.ledger.read(feed.name, rows.select("natural_key"))
+    plan_outcomes(rows, recorded, feed.name).write.parquet(f"{run_dir}/plan")
     plan = spark.read.parquet(f"{run_dir}/plan")
 
+    broken = state.ledger.open_run(feed.name, run_dir)
     to_send = plan.where(F.col("planned_outcome").isNull())
-    deliver_rows(to_send, feed, transport_factory, options).write.parquet(f"{run_dir}/replies")
-    replies = spark.read.schema(schemas.DELIVERY_RESULT).parquet(f"{run_dir}/replies")
+    if broken:
+        to_send = to_send.join(_take_over(spark, broken, run_dir).select("natural_key"), "natural_key", "left_anti")
+    deliver_in_steps(to_send, feed, transport_factory, options, f"{run_dir}/replies")
+    replies = saved_replies(spark, run_dir)
 
     log_cols = [
         *feed.id_columns, "pipeline", "natural_key", "outcome",
@@ -221,8 +271,7 @@ def process_rows(
     ).write.parquet(f"{run_dir}/quarantine")
 
     entries = S.ledger_entries(replies, recorded_at if recorded_at is not None else _now())
-    if entries.limit(1).count() > 0:
-        state.ledger.append(entries)
+    state.ledger.append(entries, closed={feed.name: [*broken, run_dir]})
 
     outcomes = spark.read.parquet(f"{run_dir}/outcomes")
     return tally(outcomes, [feed.name]).first().asDict()

@@ -4,6 +4,7 @@ import json
 
 from haulwise import paths
 from haulwise.plans import jobs
+from haulwise.sources.stores import LedgerStore
 
 
 def test_cleanup_job_by_name(spark, sf0001, capsys):
@@ -13,7 +14,7 @@ def test_cleanup_job_by_name(spark, sf0001, capsys):
     counts = {r["pipeline"]: r["deleted"] for r in rows}
     assert set(counts) == {"trace", "milestone", "total"}
     assert counts["total"] == counts["trace"] + counts["milestone"]
-    assert paths.list_dirs(spark, f"{state}/ledger/snapshots")
+    assert LedgerStore(spark, f"{state}/ledger").current().count() > 0
 
 
 def test_customer_codes_are_trimmed():

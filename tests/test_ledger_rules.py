@@ -56,7 +56,7 @@ def test_late_overlap_report(spark, sf001):
         c = cursors[pipeline]
         edge = c - timedelta(minutes=5)
         extract = ST.trace_extract if pipeline == "trace" else ST.milestone_extract
-        docs = docs_fn(extract(spark, sf001, c - timedelta(hours=72), c)).where("reason is null").collect()
+        docs = docs_fn(extract(spark, sf001, c - timedelta(days=180), c)).where("reason is null").collect()
         rec = {r[0] for r in led.where(f"pipeline = '{pipeline}'").select("natural_key").collect()}
         inside = [d for d in docs if d["updated_at_utc"] > edge]
         missed = [d for d in docs if d["updated_at_utc"] <= edge and d["natural_key"] not in rec]

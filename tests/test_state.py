@@ -52,20 +52,21 @@ def test_commit_seq_rises_above_base(spark, odd):
     assert ids.count() == ids.distinct().count()
 
 
-def test_purge_cases(spark):
+def test_purge_takes_the_last_time_of_each_kind_and_nothing_else(spark):
+    cutoff = D(2025, 11, 30, 12)
     st = store(spark)
     st.append(entries(spark, [
-        ("trace", "old1", "sent", 200, "", D(2026, 1, 1), None),
-        ("trace", "old2", "failed_permanently", 400, "", None, D(2026, 1, 1)),
-        ("trace", "new", "sent", 200, "", D(2026, 4, 2), None),
-        ("trace", "edge", "sent", 200, "", D(2026, 3, 1), None),
-        ("trace", "no_time", "sent", 200, "", None, None),
-        ("milestone", "old-other-pipeline", "sent", 200, "", D(2026, 1, 1), None),
+        ("milestone", "delivered in spring", "sent", 204, "", D(2025, 4, 9), None),
+        ("milestone", "refused in spring", "failed_permanently", 410, "gone", None, D(2025, 4, 9)),
+        ("milestone", "one microsecond early", "sent", 200, "", cutoff - timedelta(microseconds=1), None),
+        ("milestone", "on the minute", "sent", 200, "", cutoff, None),
+        ("milestone", "never dated", "failed_permanently", 400, "", None, None),
+        ("arrival_eta", "delivered in spring", "sent", 200, "", D(2025, 4, 9), None),
     ]))
-    counts, snap = st.purge(["trace"], D(2026, 3, 1))
-    assert {r["pipeline"]: r["deleted"] for r in counts.collect()} == {"trace": 2, "total": 2}
-    assert sorted(k for _, k in current(st)) == ["edge", "new", "no_time", "old-other-pipeline"]
-    assert paths.is_committed(spark, snap)
+    counts, left = st.purge(["milestone"], cutoff)
+    assert {r["pipeline"]: r["deleted"] for r in counts.collect()} == {"milestone": 3, "total": 3}
+    expected = {("milestone", "on the minute"), ("milestone", "never dated"), ("arrival_eta", "delivered in spring")}
+    assert set(current(st)) == expected == {(r["pipeline"], r["natural_key"]) for r in left.collect()}
 
 
 def test_purge_resolves_versions_first(spark):

@@ -1,14 +1,22 @@
-"""Delivery replies and tick scenarios with in-process transports."""
+"""Delivery replies, and whole ticks of a made-up feed with in-process transports."""
 
-from datetime import datetime
+import sys
+import time
+from collections import Counter
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from haulwise import paths
 from haulwise.operators import delivery as DL
 from haulwise.plans.feeds import Feed
-from haulwise.plans.tick import State, TickOptions, run_tick
+from haulwise.plans.tick import State, TickOptions, run_tick, saved_replies
+
+# The transports below run on executors, which cannot import this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NO_WAIT = DL.RetryPolicy(max_attempts=3, base_delay=0.0, jitter=False)
 RUN = datetime(2026, 4, 25, 3, 0)
@@ -54,106 +62,118 @@ def test_backoff_is_capped():
     assert [p.delay(a) for a in range(1, 7)] == [1, 2, 4, 8, 16, 16]
 
 
-# Made-up feed for the tests: rows are (key, skip) pairs already extracted.
-def _extract(src, lo, hi, codes):
-    return src
-
-
-def _transform(rows):
+# A made-up feed: scale readings of trucks.  A reading without a weight is
+# invalid, one in the future has a bad zone, and equal weights of a truck are
+# the same document.
+def weighed(rows):
     return rows.select(
         "*",
-        F.when(F.col("skip"), F.lit("invalid")).alias("reason"),
-        F.col("key").alias("natural_key"),
-        F.to_json(F.struct("key")).alias("payload_json"),
+        F.when(F.col("tonnes").isNull(), F.lit("invalid")).when(F.col("weighed_at") > F.lit(RUN), F.lit("bad_zone")).alias("reason"),
+        F.when(F.col("tonnes").isNotNull(), F.concat_ws(" ", "truck", "tonnes")).alias("natural_key"),
+        F.to_json(F.struct("truck", "tonnes")).alias("payload_json"),
     )
 
 
-FEED = Feed(
-    name="test_feed", endpoint="/t", extract=_extract, transform=_transform,
-    id_columns=("row",), order_ts="ts", snapshot_columns=("key",), group_col="key",
+SCALE = Feed(
+    name="scale_readings", endpoint="/weights", extract=lambda readings, lo, hi, codes: readings, transform=weighed,
+    id_columns=("reading",), order_ts="weighed_at", snapshot_columns=("truck", "tonnes"), group_col="truck",
 )
+OPTIONS = TickOptions(retry=NO_WAIT, coverage=False)
 
 
-def reply_by_key(table):
-    def rule(key, attempt):
-        return table.get(key, (200, "ok"))
-    return lambda: DL.RuleTransport(rule)
+def readings(spark, *rows):
+    """(truck, tonnes, minutes before the run) as readings numbered from 0 on."""
+    rows = [(i, truck, tonnes, RUN - timedelta(minutes=ago)) for i, (truck, tonnes, ago) in enumerate(rows)]
+    return spark.createDataFrame(rows, "reading int, truck string, tonnes int, weighed_at timestamp_ntz")
 
 
-def tick(spark, state, rows, table, run=RUN):
-    df = spark.createDataFrame(
-        [(i, k, s, datetime(2026, 4, 25, 2, i)) for i, (k, s) in enumerate(rows)],
-        "row int, key string, skip boolean, ts timestamp_ntz",
-    )
-    opts = TickOptions(customer_codes=(), retry=NO_WAIT, coverage=False)
-    return run_tick(spark, FEED, df, state, run, reply_by_key(table), opts, recorded_at=run)
+def tick(spark, state, rows, rule=lambda key, attempt: (200, "ok"), run=RUN, feed=SCALE, **options):
+    return run_tick(spark, feed, rows, state, run, lambda: DL.RuleTransport(rule), replace(OPTIONS, **options), recorded_at=run)
 
 
-def new_state(spark):
+@pytest.fixture
+def state(spark):
     return State.at(spark, paths.new_run_dir(spark, "test-tick"))
 
 
-def cursor(spark, state):
-    rows = state.cursors.current().collect()
-    return rows[0]["last_synced_at_utc"] if rows else None
-
-
-def test_no_rows(spark):
-    st = new_state(spark)
-    res = tick(spark, st, [], {})
-    assert res.summary["status"] == "no_data" and res.summary["rows_seen"] == 0
-    assert cursor(spark, st) == RUN
-
+def outcomes(spark, result):
+    return {r["reading"]: (r["outcome"], r["reason"], r["response_code"]) for r in result.table(spark, "outcomes").collect()}
 
-def test_all_sent(spark):
-    st = new_state(spark)
-    res = tick(spark, st, [("k1", False), ("k2", False)], {})
-    assert res.summary["status"] == "success" and res.summary["rows_sent"] == 2
-    assert st.ledger.current().count() == 2 and cursor(spark, st) == RUN
 
+def cursors(state):
+    return [r["last_synced_at_utc"] for r in state.cursors.current().collect()]
 
-def test_rejected_is_dead_lettered(spark):
-    st = new_state(spark)
-    res = tick(spark, st, [("k1", False), ("k2", False)], {"k1": (400, "bad")})
-    assert (res.summary["rows_dlq"], res.summary["rows_sent"]) == (1, 1)
-    assert res.summary["status"] == "success"
-    assert st.ledger.current().where("status = 'failed_permanently'").count() == 1
 
-
-def test_transient_holds_cursor_and_writes_nothing(spark):
-    st = new_state(spark)
-    res = tick(spark, st, [("k1", False), ("k2", False)], {"k2": (503, "down")})
-    assert res.summary["status"] == "failed_transient"
-    assert (res.summary["rows_sent"], res.summary["rows_transient_failed"]) == (1, 1)
-    assert [r["natural_key"] for r in st.ledger.current().collect()] == ["k1"]
-    assert cursor(spark, st) is None
-
-
-def test_ledger_dedup_then_replay(spark):
-    st = new_state(spark)
-    tick(spark, st, [("k1", False), ("k2", False)], {"k2": (503, "down")})
-    res = tick(spark, st, [("k1", False), ("k2", False)], {}, run=datetime(2026, 4, 25, 3, 15))
-    assert (res.summary["rows_skipped_dedup"], res.summary["rows_sent"]) == (1, 1)
-    assert res.summary["status"] == "success"
-    log = {r["natural_key"]: r for r in res.table(spark, "outcomes").collect()}
-    assert (log["k1"]["outcome"], log["k1"]["reason"]) == ("dedup", "ledger")
-    assert log["k2"]["attempts"] == 1
-
-
-def test_invalid_and_batch_repeat(spark):
-    st = new_state(spark)
-    res = tick(spark, st, [("k1", True), ("k2", False), ("k2", False)], {})
-    s = res.summary
-    assert (s["rows_skipped_invalid"], s["rows_sent"], s["rows_skipped_dedup"], s["rows_seen"]) == (1, 1, 1, 3)
-    assert res.table(spark, "replies").count() == 1
-    reasons = sorted((r["outcome"], r["reason"] or "") for r in res.table(spark, "outcomes").collect())
-    assert reasons == [("dedup", "batch"), ("invalid", "invalid"), ("sent", "")]
-
-
-def test_counters_add_up(spark):
-    st = new_state(spark)
-    res = tick(spark, st, [("a", True), ("b", False), ("b", False), ("c", False), ("d", False)],
-               {"c": (422, "no"), "d": None})
-    s = res.summary
-    total = s["rows_sent"] + s["rows_skipped_dedup"] + s["rows_dlq"] + s["rows_skipped_invalid"] + s["rows_transient_failed"]
-    assert total == s["rows_seen"] == 5
+def test_every_reading_has_one_outcome(spark, state):
+    def rule(key, attempt):
+        return {"red 7": (451, "not here"), "blue 9": (502, "later")}.get(key, (200, "ok"))
+
+    rows = readings(spark, ("red", 7, 40), ("red", 8, 50), ("red", 8, 55), ("blue", None, 10), ("blue", 9, 20), ("green", 3, -5))
+    first = tick(spark, state, rows, rule)
+    # the earlier of two equal readings is the one that goes out
+    expected = {0: ("dlq", "rejected", 451), 1: ("dedup", "batch", None), 2: ("sent", None, 200),
+                3: ("invalid", "invalid", None), 4: ("transient", None, None), 5: ("dlq", "bad_zone", None)}
+    assert outcomes(spark, first) == expected
+    counted = Counter(outcome for outcome, _, _ in expected.values())
+    names = {"sent": "rows_sent", "dedup": "rows_skipped_dedup", "dlq": "rows_dlq", "invalid": "rows_skipped_invalid", "transient": "rows_transient_failed"}
+    assert {k: first.summary[v] for k, v in names.items()} == counted and first.summary["rows_seen"] == 6
+    assert first.summary["status"] == "failed_transient" and cursors(state) == []
+    assert {r["reading"] for r in first.table(spark, "quarantine").collect()} == {3, 5}
+
+    later = RUN + timedelta(minutes=15)
+    second = tick(spark, state, rows, run=later)
+    assert outcomes(spark, second) == {**expected, 0: ("dedup", "ledger", None), 1: ("dedup", "ledger", None), 2: ("dedup", "ledger", None), 4: ("sent", None, 200)}
+    assert second.summary["status"] == "success" and cursors(state) == [later]
+
+
+def test_a_tick_without_readings_moves_the_cursor(spark, state):
+    result = tick(spark, state, readings(spark, ("red", 1, 1)).limit(0))
+    assert result.summary["status"] == "no_data" and cursors(state) == [RUN] and state.ledger.read().isEmpty()
+
+
+def test_documents_of_a_ship_id_go_out_in_time_order(spark, state):
+    rows = readings(spark, *[(f"truck {i % 7}", i, (i * 37) % 100) for i in range(100)])
+    result = tick(spark, state, rows, lambda key, attempt: (200, str(time.time_ns())), save_every=30)
+    assert len(paths.list_dirs(spark, f"{result.run_dir}/replies")) == 4
+    sent_at = {r["natural_key"]: int(r["response_body"]) for r in saved_replies(spark, result.run_dir).collect()}
+    by_truck = {}
+    for row in sorted(rows.collect(), key=lambda r: r["weighed_at"]):
+        by_truck.setdefault(row["truck"], []).append(sent_at[f"{row['truck']} {row['tonnes']}"])
+    assert all(times == sorted(times) for times in by_truck.values()) and len(sent_at) == 100
+
+
+def test_a_failing_coverage_step_does_not_stop_the_tick(spark, state):
+    def broken(*args):
+        raise ValueError("no coverage today")
+
+    result = tick(spark, state, readings(spark, ("red", 1, 1)), feed=replace(SCALE, coverage=broken), coverage=True)
+    assert result.summary["status"] == "success" and result.summary["rows_sent"] == 1
+
+
+@pytest.mark.parametrize("wait", [0, 15])
+def test_a_broken_tick_is_finished_without_posting_twice(spark, state, wait):
+    def breaks_off(key, attempt):
+        if int(key.split()[1]) >= 10:
+            raise RuntimeError("the process dies here")
+        return (503, "busy") if key == "red 4" else (200, "first run")
+
+    rows = readings(spark, *[("red" if i % 2 == 0 else "blue", i, i) for i in range(20)])
+    step_of = "int(int(split(natural_key, ' ')[1]) >= 10)"
+    with pytest.raises(Exception, match="the process dies here"):
+        tick(spark, state, rows, breaks_off, step_of=step_of)
+    assert state.ledger.read().isEmpty() and cursors(state) == []
+
+    result = tick(spark, state, rows, lambda key, attempt: (200, "second run"), run=RUN + timedelta(minutes=wait), step_of=step_of)
+    bodies = {r["natural_key"]: r["response_body"] for r in state.ledger.current().collect()}
+    retried = {"red 4"} if wait else set()
+    for i in range(20):
+        key = f"{'red' if i % 2 == 0 else 'blue'} {i}"
+        if key == "red 4" and not wait:
+            assert key not in bodies  # the same run again keeps the transient reply, too
+        else:
+            assert bodies[key] == ("second run" if i >= 10 or key in retried else "first run")
+    assert result.summary["rows_sent"] == (20 if wait else 19)
+    assert result.summary["status"] == ("success" if wait else "failed_transient")
+    # nothing is left to take over
+    again = tick(spark, state, rows, run=RUN + timedelta(minutes=30))
+    assert again.summary["rows_skipped_dedup"] == (20 if wait else 19) and again.summary["status"] == "success"
