@@ -24,6 +24,8 @@ same size for any data, which is what makes broadcasting it safe.
 from __future__ import annotations
 
 import hashlib
+import threading
+import uuid
 import zoneinfo
 from datetime import date, datetime, timedelta, timezone
 
@@ -49,6 +51,7 @@ ZONE_TABLE_SCHEMA = T.StructType([
 ])
 
 _cache: dict[str, str] = {}
+_BUILDING = threading.Lock()
 
 
 def zone_names() -> list[str]:
@@ -111,26 +114,25 @@ def zone_table(spark: SparkSession) -> DataFrame:
     """The interval table for ``FIRST_YEAR`` to ``LAST_YEAR`` inclusive."""
     names = zone_names()
     key = spark.sparkContext.applicationId
-    path = _cache.get(key)
-    if path is None or not paths.is_committed(spark, path):
-        fp = _fingerprint(names)
-        path = f"{paths.checkpoint_root(spark)}/haulwise/zones-{fp}-{FIRST_YEAR}-{LAST_YEAR}"
-        if not paths.is_committed(spark, path):
-            grid = spark.createDataFrame(
-                [(n, y) for n in names for y in range(FIRST_YEAR, LAST_YEAR + 1)],
-                "tz_zone string, tz_year int",
-            )
-            n_tasks = max(1, spark.sparkContext.defaultParallelism) * 4
-            (
-                grid.repartition(n_tasks)
-                .mapInPandas(_intervals, ZONE_TABLE_SCHEMA)
-                .write.mode("overwrite")
-                .parquet(path)
-            )
-        _cache[key] = path
+    with _BUILDING:
+        path = _cache.get(key)
+        if path is None or not paths.is_committed(spark, path):
+            root = f"{paths.checkpoint_root(spark)}/haulwise/zones/{_fingerprint(names)}-{FIRST_YEAR}-{LAST_YEAR}"
+            path = next((p for n in paths.list_dirs(spark, root) if paths.is_committed(spark, p := f"{root}/{n}")), None)
+            if path is None:
+                # a folder of its own, as other applications may build the table at the same time
+                path = f"{root}/{uuid.uuid4().hex}"
+                _build(spark, names, path)
+            _cache[key] = path
     return spark.read.schema(ZONE_TABLE_SCHEMA).parquet(path)
 
 
+def _build(spark: SparkSession, names, path: str) -> None:
+    grid = spark.createDataFrame([(n, y) for n in names for y in range(FIRST_YEAR, LAST_YEAR + 1)], "tz_zone string, tz_year int")
+    tasks = max(1, spark.sparkContext.defaultParallelism) * 4
+    grid.repartition(tasks).mapInPandas(_intervals, ZONE_TABLE_SCHEMA).write.parquet(path)
+
+
 def _years_ahead(ts: Column) -> Column:
     """Years from ``ts`` to a year of the table whose labels fall on the same days."""
     year = F.year(ts)
