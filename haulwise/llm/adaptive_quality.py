@@ -85,17 +85,17 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def quality_verdicts(docs: DataFrame, fences: float = 4.0, least_documents: int = 200) -> DataFrame:
+def quality_verdicts(docs: DataFrame, fences: float = 4.0, even_at: int = 200) -> DataFrame:
     """Measures and verdict for every row of ``docs`` (doc_id, text, lang, source).
 
     A document fails the base rule with under 50 words or when over half of
     its words lie in repeated windows.  Documents that pass it feed a quantile
     sketch per signal, language and source.  A signal's threshold is the upper
     quartile plus ``fences`` times the spread between median and upper
-    quartile, so it follows the group instead of being fixed.  Groups of fewer
-    than ``least_documents`` use the merged sketches of their language, and
-    languages that small the merged sketch of all.  A document above any
-    threshold is not kept.
+    quartile, so it follows the group instead of being fixed.  The
+    fewer documents a group has, the more its threshold leans on that of its
+    language, and a language's on that of all: at ``even_at`` documents both
+    count half.  A document above any threshold is not kept.
 
     Null or empty text counts as no words and fails.  Null languages and
     sources form groups of their own.  Repeated rows each get their row.
@@ -115,20 +115,21 @@ def quality_verdicts(docs: DataFrame, fences: float = 4.0, least_documents: int
         "quality-sketches",
     )
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(s).alias(s) for s in names)]
-    limits = lambda df, to: df.select(
-        *[c for c in ("lang", "source") if c in df.columns],
-        F.when(
-            F.col("n") >= least_documents,
-            F.struct(*(_limit(s, fences).alias(s) for s in names)),
-        ).alias(to),
-    )
-    by_group = limits(groups, "own")
-    by_language = limits(groups.groupBy("lang").agg(*merged), "of_language").withColumnRenamed("lang", "lang_")
-    overall = groups.agg(*merged).select(F.struct(*(_limit(s, fences).alias(s) for s in names)).alias("overall"))
+    limits = lambda to: F.struct(*(_limit(s, fences).alias(s) for s in names)).alias(to)
+    by_language = groups.groupBy(F.col("lang").alias("lang_")).agg(*merged).select("lang_", F.col("n").alias("n_language"), limits("of_language"))
+    overall = groups.agg(*merged).select(limits("overall"))
+
+    def blended(n: str, own: Column, wider: Column) -> Column:
+        share = F.col(n) / (F.col(n) + even_at)
+        return share * own + (1 - share) * wider
+
     limit = (
-        by_group.join(by_language, F.col("lang").eqNullSafe(F.col("lang_")))
+        groups.select("lang", "source", "n", limits("own"))
+        .join(by_language, F.col("lang").eqNullSafe(F.col("lang_")))
         .join(F.broadcast(overall))  # one row
-        .select(F.col("lang").alias("lang_"), F.col("source").alias("source_"), F.coalesce("own", "of_language", "overall").alias("limit"))
+        .select(F.col("lang").alias("lang_"), F.col("source").alias("source_"), F.struct(*(
+            blended("n", F.col(f"own.{s}"), blended("n_language", F.col(f"of_language.{s}"), F.col(f"overall.{s}"))).alias(s) for s in names
+        )).alias("limit"))
     )
     above = F.array_compact(F.array(*(F.when(F.col(s) > F.col(f"limit.{s}"), F.lit(s)) for s in names)))
     return (
