@@ -9,9 +9,10 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
 def rendered_turn(role: Column, text: Column) -> Column:
-    """One turn between markers; markers that the text itself holds are broken up."""
-    plain = F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
-    return F.concat(F.lit(TURN_START), F.coalesce(role, F.lit("unknown")), F.lit("\n"), plain, F.lit(TURN_END + "\n"))
+    """One turn between markers; markers that role or text hold are broken up, and a role is put on one line."""
+    plain = lambda value: F.replace(value, F.lit("<|"), F.lit("< |"))
+    name = F.regexp_replace(plain(F.coalesce(role, F.lit("unknown"))), r"\s+", " ")
+    return F.concat(F.lit(TURN_START), name, F.lit("\n"), plain(F.coalesce(text, F.lit(""))), F.lit(TURN_END + "\n"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
