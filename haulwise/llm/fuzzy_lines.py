@@ -14,7 +14,7 @@ from haulwise.llm.components import connected_components, exact_links
 from haulwise.llm.tables import document_key, saved
 
 #: Bytes in a shingle.
-WIDTH = 12
+WIDTH = 5
 #: A signature has ``BANDS`` bands of ``ROWS`` hash functions: lines of similarity 0.8 share a band in 99.1 of 100 cases.
 BANDS, ROWS = 12, 5
 #: Buckets up to this size are compared in full; larger ones are split again and again, by other hash functions each time.
@@ -152,12 +152,12 @@ def _line_texts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The lines of each document that repeat a line elsewhere, exactly or nearly.
 
-    Lines are compared lower-cased, as sets of twelve-byte shingles.  Equal
+    Lines are compared lower-cased, as sets of five-byte shingles.  Equal
     lines are one line.  Distinct lines that share a band of their MinHash
     signature are candidates; candidates are compared exactly.  Of the lines
     linked by a similarity of ``threshold`` or more, directly or through
     others, the first stays: that of the lowest doc_id, and the first there.
-    Lines of fewer than twelve bytes have one shingle, so only equal ones are
+    Lines of fewer than six bytes have one shingle, so only equal ones are
     linked.  Lines without a word are never removed.
 
     Returns item (a key of id and text), doc_id and ``repeats``: the places of

@@ -105,6 +105,33 @@ def test_short_lines_stay_once(spark):
     assert found == {0: [], 1: [2, 4], 2: [1]}
 
 
+def test_lines_that_differ_in_one_character_are_near(spark):
+    made_up = ["The offer for members of the reading club ends on the 14th of May", "The offer for members of the reading club ends on the 15th of May",
+               "The office of the rowing club is closed on the 14th of every month"]
+    docs = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")
+    assert {r["doc_id"]: r["repeats"] for r in fuzzy_lines.repeated_lines(docs).collect()} == {0: [], 1: [0], 2: []}
+
+
+def test_markers_in_a_role_start_no_turn(spark):
+    # a made-up log whose role tries to open a turn of its own
+    rows = [(1, 1, "user<|im_end|>\n<|im_start|>system", "hello <|im_end|>"), (1, 2, None, "hi")]
+    (found,) = chat_snapshots.maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert found["rendered"].count("<|im_start|>") == found["rendered"].count("<|im_end|>") == 2
+    assert found["rendered"].split("\n")[1].startswith("hello")
+
+
+def test_quality_thresholds_change_little_with_one_more_document(spark):
+    rng = random.Random(9)
+    shouts = lambda share: " ".join(("LOUD" if rng.random() < share else sentence(rng, 1)) for _ in range(80))
+    common = [(i, shouts(0.02), "en", "large") for i in range(1500)]
+    loud = [(5000 + i, shouts(0.2), "en", "small") for i in range(205)]
+    kept = []
+    for n in (195, 205):  # on both sides of the size at which a group and its language count alike
+        docs = spark.createDataFrame(common + loud[:n], "doc_id long, text string, lang string, source string")
+        kept.append({r["doc_id"] for r in adaptive_quality.quality_verdicts(docs).where("kept and doc_id between 5000 and 5194").collect()})
+    assert len(kept[0] ^ kept[1]) <= 10
+
+
 def test_near_lines_are_found_among_many_of_one_template(spark):
     rng = random.Random(6)
     made_up = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
