@@ -13,8 +13,8 @@ from haulwise.llm import shingles
 from haulwise.llm.components import connected_components, exact_links
 from haulwise.llm.tables import document_key, saved
 
-#: Bytes in a shingle.
-WIDTH = 5
+#: Bytes in a shingle.  Shorter ones link shorter lines, but far more lines that merely share a template have to be compared.
+WIDTH = 12
 #: A signature has ``BANDS`` bands of ``ROWS`` hash functions: lines of similarity 0.8 share a band in 99.1 of 100 cases.
 BANDS, ROWS = 12, 5
 #: Buckets up to this size are compared in full; larger ones are split again and again, by other hash functions each time.
@@ -35,7 +35,7 @@ def _line_keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(spread, np.cumsum(counts) - counts).view(np.int64)
 
 
-def _signed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signed(parts: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
     for part in parts:
         first = 0
         for texts in shingles.stretches(part["text"].tolist()):
@@ -47,7 +47,7 @@ def _signed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             keep = np.array([line.strip() != b"" for line in flat], bool)
             if not keep.any():
                 continue
-            hashes, counts = shingles.character_shingles([x for x, k in zip(flat, keep) if k], WIDTH)
+            hashes, counts = shingles.character_shingles([x for x, k in zip(flat, keep) if k], width)
             signs = shingles.signatures(hashes, counts, BANDS * ROWS).astype(np.uint8)
             yield pd.DataFrame({
                 "item": item[keep], "place": place[keep], "line": _line_keys(hashes, counts), "signature": [x.tobytes() for x in signs]
@@ -149,16 +149,17 @@ def _line_texts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["group", "item", "text"])
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8, width: int = WIDTH) -> DataFrame:
     """The lines of each document that repeat a line elsewhere, exactly or nearly.
 
-    Lines are compared lower-cased, as sets of five-byte shingles.  Equal
+    Lines are compared lower-cased, as sets of ``width``-byte shingles.  Equal
     lines are one line.  Distinct lines that share a band of their MinHash
     signature are candidates; candidates are compared exactly.  Of the lines
     linked by a similarity of ``threshold`` or more, directly or through
     others, the first stays: that of the lowest doc_id, and the first there.
-    Lines of fewer than six bytes have one shingle, so only equal ones are
-    linked.  Lines without a word are never removed.
+    Lines of at most ``width`` bytes have one shingle, so only equal ones are
+    linked.  A changed character touches ``width`` shingles: it leaves lines
+    linked from about 120 bytes on with the default width, and from 50 with 5.  Lines without a word are never removed.
 
     Returns item (a key of id and text), doc_id and ``repeats``: the places of
     such lines, from 0.  Null and empty texts have none.  Rows that repeat id
@@ -167,7 +168,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     keyed = docs.select(document_key().alias("item"), "doc_id", F.lower("text").alias("text"))
     signed = saved(
-        keyed.select("item", "text").mapInPandas(_signed, "item long, place int, line long, signature binary"), "line-signatures"
+        keyed.select("item", "text").mapInPandas(lambda parts: _signed(parts, width), "item long, place int, line long, signature binary"), "line-signatures"
     )
     lines = saved(signed.groupBy("line").agg(F.min(F.struct("item", "place")).alias("at"), F.first("signature").alias("signature")), "distinct-lines")
 
@@ -180,7 +181,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     members = keyed.join(wanted, "item").dropDuplicates(["item"]).select("text", "wanted")
     members = saved(members.mapInPandas(_line_texts, "group long, item long, text string"), "compared-lines")
-    found = exact_links(members, lambda texts: shingles.character_shingles(texts, WIDTH), threshold).select(F.col("item").alias("a"), F.col("near").alias("b"))
+    found = exact_links(members, lambda texts: shingles.character_shingles(texts, width), threshold).select(F.col("item").alias("a"), F.col("near").alias("b"))
     groups = connected_components(found).select(F.col("item").alias("line"), "component")
 
     ids = saved(keyed.select("item", "doc_id").distinct(), "documents")

@@ -105,11 +105,11 @@ def test_short_lines_stay_once(spark):
     assert found == {0: [], 1: [2, 4], 2: [1]}
 
 
-def test_lines_that_differ_in_one_character_are_near(spark):
+def test_narrow_shingles_link_short_lines(spark):
     made_up = ["The offer for members of the reading club ends on the 14th of May", "The offer for members of the reading club ends on the 15th of May",
                "The office of the rowing club is closed on the 14th of every month"]
     docs = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")
-    assert {r["doc_id"]: r["repeats"] for r in fuzzy_lines.repeated_lines(docs).collect()} == {0: [], 1: [0], 2: []}
+    assert {r["doc_id"]: r["repeats"] for r in fuzzy_lines.repeated_lines(docs, width=5).collect()} == {0: [], 1: [0], 2: []}
 
 
 def test_markers_in_a_role_start_no_turn(spark):
