@@ -5,7 +5,7 @@ natural key: final status, last reply code and body, and attempts made.
 
 Execution model
 ---------------
-* Rows are hash-partitioned by Ship ID into ``max_in_flight`` partitions and
+* Ship IDs are dealt to ``max_in_flight`` partitions of about equal size and
   sorted by document time inside each, so a Ship ID's documents go out in time
   order and no more than ``max_in_flight`` requests are ever in flight (one
   sequential sender per partition).  Keep speculative execution off.
@@ -29,12 +29,14 @@ from dataclasses import dataclass, field
 from typing import Callable, Iterator, Optional, Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwise import schemas
 
 TRANSIENT_CODES = frozenset({408, 425, 429})
+#: Bins of small groups for each sender, when documents are dealt to senders.
+BINS_PER_SENDER = 20
 
 
 def classify(code: Optional[int]) -> str:
@@ -153,6 +155,33 @@ class HttpTransport:
             raise ConnectionError(str(err.reason)) from err
 
 
+def balanced_sender(docs: DataFrame, group_col: str, senders: int) -> Column:
+    """The sender, from 0, of each row of ``docs``: one for all rows of a group, and about as many rows for each.
+
+    The largest groups are dealt one by one, the others in bins of many: the
+    largest first, each to the sender with the fewest rows so far.  So a sender
+    has at most the average and one group or bin.
+    However many groups there are, only ``2 * BINS_PER_SENDER * senders`` sizes are collected.
+    """
+    bins = BINS_PER_SENDER * senders
+    group = F.coalesce(F.col(group_col).cast("string"), F.lit(""))
+    of_bin = F.pmod(F.xxhash64(group), F.lit(bins)).cast("int")
+    sizes = docs.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("n"))
+    largest = {r["group"]: r["n"] for r in sizes.orderBy(F.desc("n"), "group").limit(bins).collect()}
+    alone = sizes["group"].isin(list(largest))
+    rest = sizes.where(~alone).groupBy(F.pmod(F.xxhash64("group"), F.lit(bins)).alias("bin")).agg(F.sum("n").alias("n"))
+    units = [*largest.items(), *((r["bin"], r["n"]) for r in rest.collect())]
+    load, sender = [0] * senders, {}
+    for unit, n in sorted(units, key=lambda u: -u[1]):
+        sender[unit] = load.index(min(load))
+        load[sender[unit]] += n
+    shared = F.array(*[F.lit(sender.get(b, b % senders)) for b in range(bins)])[of_bin]
+    if not largest:
+        return shared
+    own = F.create_map(*[F.lit(x) for g in largest for x in (g, sender[g])])
+    return F.coalesce(F.element_at(own, group), shared)
+
+
 def deliver(
     docs: DataFrame,
     endpoint: str,
@@ -166,7 +195,8 @@ def deliver(
     """Post each row's ``payload_json``; one ``DELIVERY_RESULT`` row per input row.
 
     ``docs`` needs ``pipeline``, ``natural_key``, ``payload_json``, the group
-    column (Ship ID) and the order column.  Give it one row per key.
+    column (Ship ID) and the order column.  Give it one row per key.  Groups
+    are counted first, so ``docs`` is best a written table.
     """
     policy = retry
 
@@ -184,7 +214,7 @@ def deliver(
 
     return (
         docs.select("pipeline", "natural_key", "payload_json", group_col, order_col)
-        .repartition(max_in_flight, F.col(group_col))
+        .repartitionById(max_in_flight, balanced_sender(docs, group_col, max_in_flight))
         .sortWithinPartitions(group_col, order_col, "natural_key")
         .select("pipeline", "natural_key", "payload_json")
         .mapInPandas(send, schemas.DELIVERY_RESULT)

@@ -335,7 +335,9 @@ def deliver_documents(spark, folder, transport_factory: TransportFactory,
     out = paths.new_run_dir(spark, "deliver")
     parts = []
     for feed in (TRACE, MILESTONE):
-        parts.append(deliver_rows(new_documents(spark, folder, feed), feed, transport_factory, opts))
+        new_documents(spark, folder, feed).write.parquet(f"{out}/{feed.name}")
+        parts.append(deliver_rows(spark.read.parquet(f"{out}/{feed.name}"), feed, transport_factory, opts))
+    out = f"{out}/replies"
     parts[0].unionByName(parts[1]).write.parquet(out)
     return spark.read.schema(schemas.DELIVERY_RESULT).parquet(out)
 
