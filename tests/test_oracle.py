@@ -4,6 +4,7 @@ import pytest
 
 import oracle
 from haulwise.plans import reports as RP
+from haulwise.plans import ship_ids as SI
 from haulwise.plans import standard as ST
 
 NAMES = sorted(oracle.reference_sql())
@@ -18,7 +19,8 @@ def cons(sf001, odd):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, cons, name, data):
     folder, con = cons[data]
-    df = getattr(ST if hasattr(ST, name) else RP, name)(spark, folder)
+    job = next(getattr(jobs, name) for jobs in (ST, RP, SI) if hasattr(jobs, name))
+    df = job(spark, folder)
     got, want = oracle.compare(df, con, oracle.reference_sql()[name])
     assert sum(got.values()) == sum(want.values())
     assert got == want
