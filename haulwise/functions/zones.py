@@ -171,19 +171,26 @@ def with_time_labels(
     zone: str,
     *,
     exact_offsets: bool = False,
+    few_rows: bool = False,
 ) -> DataFrame:
     """Add date_time, key_time, zone_ok, zone_code, zone_offset.
 
+    With ``few_rows``, intervals are made for the rows' own zones and years
+    only, and no table is written.
+
     * NULL zone: code 'UTC', offset 'UTC+0'.
     * A zone that is not an exact database name ('' and 'CST' included):
       ``zone_ok`` false and NULL labels.
     """
-    spark = df.sparkSession
-    table = F.broadcast(zone_table(spark))
     names = zone_names()
     z = F.col(zone)
     t = F.col(ts)
     looked_up = t + F.make_ym_interval(_years_ahead(t))
+    if few_rows:
+        own = df.where(z.isin(names) & t.isNotNull()).select(z.alias("tz_zone"), F.year(looked_up).alias("tz_year")).distinct()
+        table = own.mapInPandas(_intervals, ZONE_TABLE_SCHEMA)
+    else:
+        table = F.broadcast(zone_table(df.sparkSession))
     labelled = df.join(
         table,
         (z == F.col("tz_zone"))

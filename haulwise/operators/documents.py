@@ -99,11 +99,11 @@ def _coordinate_text(c: str) -> Column:
     return F.col(c).cast("string")
 
 
-def trace_documents(extract: DataFrame, *, exact_offsets: bool = False) -> DataFrame:
+def trace_documents(extract: DataFrame, *, exact_offsets: bool = False, few_rows: bool = False) -> DataFrame:
     """Validate trace rows and add natural_key, document fields and payload_json."""
     df = with_resources(extract)
     df = zones.with_time_labels(
-        df, "source_created_at_utc", "source_created_at_timezone", exact_offsets=exact_offsets
+        df, "source_created_at_utc", "source_created_at_timezone", exact_offsets=exact_offsets, few_rows=few_rows
     )
     df = df.withColumn("reason", _reason("ship_id", "source_created_at_utc"))
     fallback = F.concat(
@@ -156,14 +156,14 @@ def trace_documents(extract: DataFrame, *, exact_offsets: bool = False) -> DataF
     )
 
 
-def milestone_documents(extract: DataFrame, *, exact_offsets: bool = False) -> DataFrame:
+def milestone_documents(extract: DataFrame, *, exact_offsets: bool = False, few_rows: bool = False) -> DataFrame:
     """Validate milestone rows and add natural_key, EDI 214 fields and payload_json.
 
     The key holds the raw event type and the time only: stop, city and reason
     corrections do not produce a new key.
     """
     df = zones.with_time_labels(
-        extract, "actual_event_at_utc", "actual_timezone", exact_offsets=exact_offsets
+        extract, "actual_event_at_utc", "actual_timezone", exact_offsets=exact_offsets, few_rows=few_rows
     )
     df = df.withColumn("reason", _reason("ship_id", "actual_event_at_utc"))
     key = C.natural_key(F.lit("milestone"), F.col("ship_id"), F.col("event_type"), F.col("key_time"))

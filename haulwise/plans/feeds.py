@@ -8,6 +8,7 @@ partition and cursor key), endpoint, extract and transform.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Callable, Optional, Sequence
 
 from pyspark.sql import DataFrame
@@ -50,6 +51,8 @@ class Feed:
     extract_from: Optional[Callable[[DataFrame, FreightSources], DataFrame]] = None
     #: document time, which orders sends within a Ship ID; ``order_ts`` if empty
     send_ts: str = ""
+    #: as ``transform``, but for a handful of rows and without writing anything; ``transform`` if None
+    preview_transform: Optional[Callable[[DataFrame], DataFrame]] = None
 
 
 def _trace_coverage(src, lo, hi, codes):
@@ -72,6 +75,7 @@ TRACE = Feed(
     fact_table="tracking_updates",
     candidates=X.flagged_trace_candidates,
     extract_from=X.trace_extract_from,
+    preview_transform=partial(D.trace_documents, few_rows=True),
 )
 
 MILESTONE = Feed(
@@ -87,6 +91,7 @@ MILESTONE = Feed(
     candidates=X.flagged_milestone_candidates,
     extract_from=X.milestone_extract_from,
     send_ts="actual_event_at_utc",
+    preview_transform=partial(D.milestone_documents, few_rows=True),
 )
 
 FEEDS = {TRACE.name: TRACE, MILESTONE.name: MILESTONE}

@@ -23,7 +23,9 @@ def preview(feed: Feed, sources: FreightSources, run_started, codes,
     hi = C.to_utc_naive(run_started)
     lo = hi - lookback
     order = [F.asc_nulls_last(feed.order_ts), *[F.asc(c) for c in feed.id_columns]]
-    docs = feed.transform(feed.extract(sources, lo, hi, codes).orderBy(*order).limit(n))
+    rows = feed.extract(sources, lo, hi, codes).orderBy(*order).limit(n)
+    rows = rows.sparkSession.createDataFrame(rows.collect(), rows.schema)
+    docs = (feed.preview_transform or feed.transform)(rows)
     from haulwise.operators.documents import snapshot_json
 
     return (

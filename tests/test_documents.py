@@ -90,6 +90,19 @@ def test_preview_is_the_earliest_row(spark, sf001):
     assert p["source_created_at_utc"] == earliest
 
 
+def test_previews_write_nothing_and_equal_the_documents(spark, sf001, tmp_path):
+    rows = ST.trace_extract(spark, sf001).limit(40)
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    assert sorted(map(str, D.trace_documents(rows, few_rows=True).collect())) == sorted(map(str, D.trace_documents(rows).collect()))
+    before = spark.sparkContext.getCheckpointDir()
+    try:
+        spark.sparkContext.setCheckpointDir(str(tmp_path))
+        assert ST.trace_preview(spark, sf001).count() == ST.milestone_preview(spark, sf001).count() == 1
+        assert not [p for p in tmp_path.rglob("*") if p.is_file()]
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+
+
 def test_milestone_preview_is_the_earliest_change(spark, sf001):
     rows = ST.milestone_preview(spark, sf001).collect()
     ex = ST.milestone_extract(spark, sf001, "2026-04-24 03:00:00", "2026-04-25 03:00:00")
