@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from haulwise.llm.tables import document_key, saved, small_enough_to_broadcast
+from haulwise.llm.tables import document_key, packed, saved, small_enough_to_broadcast
 
 #: Words in a shingle.
 WIDTH = 5
@@ -80,5 +80,5 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.8)
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    held = benchmark_matches(docs, items).select(F.col("item").alias("_item")).distinct()
-    return docs.withColumn("_item", document_key()).join(held, "_item", "left_anti").select(docs.columns)
+    held = benchmark_matches(docs, items).select("item").distinct()
+    return packed(docs).join(held, "item", "left_anti").select("row.*")

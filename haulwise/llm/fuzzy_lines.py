@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from haulwise.llm import shingles
 from haulwise.llm.components import connected_components, exact_links
-from haulwise.llm.tables import document_key, saved
+from haulwise.llm.tables import document_key, packed, saved
 
 #: Bytes in a shingle.  Shorter ones link shorter lines, but far more lines that merely share a template have to be compared.
 WIDTH = 12
@@ -197,12 +197,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A document of which no word is left goes; one that had none before stays.
     """
-    found = repeated_lines(docs).where(F.size("repeats") > 0).select(F.col("item").alias("_item"), F.col("repeats").alias("_repeats"))
-    rest = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> not array_contains(_repeats, i)), '\\n')")
+    found = repeated_lines(docs).where(F.size("repeats") > 0).select("item", "repeats")
+    rest = F.expr("array_join(filter(split(row.text, '\\n'), (line, i) -> not array_contains(repeats, i)), '\\n')")
     return (
-        docs.withColumn("_item", document_key())
-        .join(found, "_item", "left")
-        .withColumn("text", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(rest))
-        .where(F.col("_repeats").isNull() | F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]")))
-        .select(docs.columns)
+        packed(docs).join(found, "item", "left")
+        .withColumn("text", F.when(F.col("repeats").isNull(), F.col("row.text")).otherwise(rest))
+        .where(F.col("repeats").isNull() | F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]")))
+        .select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
     )

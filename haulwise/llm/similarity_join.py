@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from haulwise.llm import shingles
 from haulwise.llm.components import BUCKET, candidate_links, connected_components, exact_links
-from haulwise.llm.tables import document_key, saved, small_enough_to_broadcast
+from haulwise.llm.tables import document_key, packed, saved, small_enough_to_broadcast
 
 #: Hash functions of a signature.
 FUNCTIONS = 128
@@ -119,13 +119,12 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """
     found = similar_documents(docs)
     lead = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "item"))
-    kept = found.groupBy("group_key").agg(lead.alias("lead")).select(F.col("lead.item").alias("_item"))
-    keyed = docs.withColumn("_item", document_key())
-    repeated = found.groupBy(F.col("item").alias("_item")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_item")
-    kept = kept.join(repeated.withColumn("_repeated", F.lit(True)), "_item", "left")
-    stay = keyed.join(kept, "_item")
-    once = stay.where("_repeated is null")
-    return once.unionByName(stay.where("_repeated").dropDuplicates(["_item"])).select(docs.columns)
+    kept = found.groupBy("group_key").agg(lead.alias("lead")).select("lead.item")
+    repeated = found.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("item")
+    kept = kept.join(repeated.withColumn("repeated", F.lit(True)), "item", "left")
+    stay = packed(docs).join(kept, "item")
+    once = stay.where("repeated is null")
+    return once.unionByName(stay.where("repeated").dropDuplicates(["item"])).select("row.*")
 
 
 def with_lowest_ids(rows: DataFrame) -> DataFrame:

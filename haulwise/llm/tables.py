@@ -48,6 +48,11 @@ def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``item`` (the key of id and text) and ``row``, where no column can clash with those of a step."""
+    return docs.select(document_key().alias("item"), F.struct("*").alias("row"))
+
+
 def small_enough_to_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``df``, marked for broadcast if it has at most ``max_rows`` rows.
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
-from haulwise.llm.tables import balanced_sample, document_key
+from haulwise.llm.tables import balanced_sample, document_key, packed
 
 #: Common English insults, a voter of their own besides those learned from labels.
 INSULTS = ("idiot", "moron", "stupid", "dumb", "loser", "scum", "trash", "garbage", "pathetic", "worthless", "disgusting", "clown", "imbecile", "freak", "vermin")
@@ -135,12 +135,12 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     weights = F.map_from_arrays(F.array(*map(F.lit, model.terms)), F.array(*map(F.lit, model.weights)))
     found = F.array_intersect("_features", F.array(*map(F.lit, model.terms)))
     total = F.aggregate("_terms", F.lit(model.intercept), lambda a, t: a + F.element_at(weights, t))
-    scored = with_features(docs).withColumn("_terms", found).drop("_features")
-    return scored.withColumn("toxicity", 1 / (1 + F.exp(-total))).drop("_terms")
+    rows = docs.drop("toxicity").select(F.struct("*").alias("row"), "text")
+    return with_features(rows).withColumn("_terms", found).select("row.*", (1 / (1 + F.exp(-total))).alias("toxicity"))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """The documents that score below ``threshold``."""
-    text = docs.select(document_key().alias("_item"), "text")
-    toxic = toxicity_scores(text, model).where(F.col("toxicity") >= threshold).select("_item").distinct()
-    return docs.withColumn("_item", document_key()).join(toxic, "_item", "left_anti").select(docs.columns)
+    text = docs.select(document_key().alias("item"), "text")
+    toxic = toxicity_scores(text, model).where(F.col("toxicity") >= threshold).select("item").distinct()
+    return packed(docs).join(toxic, "item", "left_anti").select("row.*")

@@ -141,6 +141,26 @@ def test_near_lines_are_found_among_many_of_one_template(spark):
     assert found[0] == [] and len(found[1]) >= 9900
 
 
+def test_filters_keep_the_columns_of_the_input(spark, texts):
+    """Every filter returns the rows it keeps with the values they had, whatever the columns are called."""
+    names = ["item", "row", "repeats", "repeated", "_item", "_repeats", "_features"]
+    rows = [(i, t, *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    items = spark.createDataFrame([(7, " ".join(texts[3].split()[20:60]))], "item_id long, text string")
+    model = toxicity.ToxicityModel(("one", "two"), (20.0, 20.0), -5.0)
+    for kept, gone in (
+        (decontamination.without_benchmark_items(docs, items), {3}),
+        (toxicity.without_toxic(docs, model), {6}),
+        (toxicity.toxicity_scores(docs, model).drop("toxicity"), set()),
+        (similarity_join.one_of_each_group(docs), {1, 2}),
+        (fuzzy_lines.without_repeated_lines(docs), {1, 2}),
+    ):
+        assert kept.columns == docs.columns
+        found = {r["doc_id"]: tuple(r) for r in kept.collect()}
+        assert set(found) == {r[0] for r in rows} - gone
+        assert all(found[r[0]][2:] == r[2:] for r in rows if r[0] in found)
+
+
 def test_benchmark_items_are_found(spark, docs, texts, empty):
     words = texts[3].split()
     items = spark.createDataFrame([(7, " ".join(words[20:60])), (8, "too short"), (9, None), (10, "it is none of the words above at all")], "item_id long, text string")
