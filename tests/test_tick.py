@@ -142,6 +142,14 @@ def test_documents_of_a_ship_id_go_out_in_time_order(spark, state):
     assert all(times == sorted(times) for times in by_truck.values()) and len(sent_at) == 100
 
 
+def test_a_backlog_takes_few_steps(spark, state):
+    rows = readings(spark, *[(f"truck {i}", i, i) for i in range(200)])
+    result = tick(spark, state, rows, save_every=2)
+    # 4 steps of one part, then 2, 4, 8, 16, 32 and the rest of 100 parts
+    assert len(paths.list_dirs(spark, f"{result.run_dir}/replies")) == 10
+    assert result.summary["rows_sent"] == 200 and saved_replies(spark, result.run_dir).count() == 200
+
+
 def test_a_failing_coverage_step_does_not_stop_the_tick(spark, state):
     def broken(*args):
         raise ValueError("no coverage today")
