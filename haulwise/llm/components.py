@@ -14,8 +14,10 @@ from haulwise.llm.tables import saved
 
 #: Sets of one group are compared in blocks of about this many.
 BLOCK = 128
-#: Buckets up to this size are compared in full; larger ones in slots of about this size.
+#: Buckets are split by further tokens down to this size, if they can be.
 BUCKET = 64
+#: Signatures of one bucket are compared in blocks of about this many.
+SIGNATURES = 1024
 
 #: Hashes of the elements of texts one after the other, and how many each text has.
 Shingles = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -59,32 +61,37 @@ def _downward(edges: DataFrame) -> DataFrame:
 def candidate_links(buckets: DataFrame, signatures: DataFrame, threshold: float, functions: int) -> DataFrame:
     """Links (a, b) between items of a bucket whose signatures agree nearly as often as ``threshold``.
 
-    ``buckets`` has bucket, item, and the bucket's n and lowest item;
-    ``signatures`` has item and signature (two bytes per hash function).  A
-    bucket of more than ``BUCKET`` items is cut into slots by a hash of the
-    items.  All slots share the bucket's lowest item, which links them.
+    ``buckets`` has bucket, item and the bucket's size n; ``signatures`` has
+    item and signature (two bytes per hash function).  All items of a bucket
+    are compared with each other.  A large one is cut into blocks by a hash of
+    the items, and each pair of blocks is a unit of work of bounded size.
     """
-    slots = F.ceil(F.col("n") / BUCKET)
-    slot = F.when(F.col("item") == F.col("lowest"), F.sequence(F.lit(0), (slots - 1).cast("int"))).otherwise(
-        F.array(F.pmod(F.xxhash64("item"), slots).cast("int"))
+    blocks = F.ceil(F.col("n") / SIGNATURES).cast("int")
+    block = F.pmod(F.xxhash64("item"), blocks).cast("int")
+    units = (
+        buckets.select("bucket", "item", blocks.alias("blocks"), block.alias("block"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"))
+        # a block that meets another one is compared in itself there, too
+        .where("blocks = 1 or block <> partner")
+        .select("bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "item")
     )
     # an estimate is rarely more than four deviations too low
     least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / functions)
+    keys = ["bucket", "low", "high"]
     return (
-        buckets.select("bucket", "item", F.explode(slot).alias("slot"))
-        .join(signatures, "item")
-        .repartition("bucket", "slot")
-        .sortWithinPartitions("bucket", "slot", "item")
-        .mapInPandas(lambda parts: _agreeing(parts, least, functions), "a long, b long")
+        units.join(signatures, "item")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, "item")
+        .mapInPandas(lambda parts: _agreeing(parts, keys, least, functions), "a long, b long")
     )
 
 
-def _agreeing(parts: Iterator[pd.DataFrame], least: float, functions: int) -> Iterator[pd.DataFrame]:
-    """Compares all pairs of each bucket, those of many buckets at a time.
+def _agreeing(parts: Iterator[pd.DataFrame], keys: list[str], least: float, functions: int) -> Iterator[pd.DataFrame]:
+    """Compares all pairs of each unit, those of many units at a time.
 
     A pair that earlier links already connect is not reported again.
     """
-    for piece, bucket in shingles.whole_groups(parts, ["bucket", "slot"]):
+    for piece, bucket in shingles.whole_groups(parts, keys):
         signs = np.frombuffer(b"".join(piece["signature"]), np.uint16).reshape(len(piece), functions)
         item = piece["item"].to_numpy()
         label, low = np.arange(len(piece)), np.arange(len(piece))

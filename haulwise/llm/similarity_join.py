@@ -55,7 +55,7 @@ def path_candidates(signed: DataFrame, runs: int, threshold: float) -> DataFrame
     buckets = None
     for depth in range(1, DEPTH + 1):
         rest = saved(rest, "path-split")
-        sizes = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("item").alias("lowest")).where("n > 1")
+        sizes = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         met = saved(rest.join(sizes, "bucket"), "path-buckets")
         small = met if depth == DEPTH else met.where(F.col("n") <= BUCKET)
         buckets = small if buckets is None else buckets.unionByName(small)
