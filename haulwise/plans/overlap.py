@@ -38,19 +38,25 @@ def overlap_report(spark: SparkSession, src: FreightSources, ledger: DataFrame,
         if c is None:
             continue
         edge = c - overlap
-        docs = feed.transform(feed.extract(src, c - retention, c, codes))
-        docs = S.mark_recorded(docs.where(F.col("reason").isNull()), ledger, p)
+        docs = feed.transform(feed.extract(src, c - retention, c, codes)).where(F.col("reason").isNull())
         in_overlap = F.col("updated_at_utc") > F.lit(edge.isoformat(sep=" ")).cast("timestamp_ntz")
-        missed = ~in_overlap & ~F.col("in_ledger")
-        parts.append(docs.agg(
+        # rows are counted per key before they meet the ledger, so the documents are built only once
+        keys = docs.groupBy("natural_key").agg(F.count_if(in_overlap).alias("late"), F.count_if(~in_overlap).alias("older"))
+        keys = keys.join(S.ledger_keys(ledger, p).withColumn("recorded", F.lit(True)), "natural_key", "left")
+        new = F.col("recorded").isNull()
+
+        def total(n):
+            return F.coalesce(F.sum(n), F.lit(0)).cast("long")
+
+        parts.append(keys.agg(
             F.lit(p).alias("pipeline"),
             F.lit(c).cast("timestamp_ntz").alias("cursor"),
             F.lit(edge).cast("timestamp_ntz").alias("overlap_start"),
-            F.count_if(in_overlap).cast("long").alias("overlap_rows"),
-            F.count_if(in_overlap & F.col("in_ledger")).cast("long").alias("overlap_recorded_rows"),
-            F.count_if(in_overlap & ~F.col("in_ledger")).cast("long").alias("overlap_new_rows"),
-            F.count_if(missed).cast("long").alias("missed_rows"),
-            F.count_distinct(F.when(missed, F.col("natural_key"))).cast("long").alias("missed_keys"),
+            total("late").alias("overlap_rows"),
+            total(F.when(~new, F.col("late"))).alias("overlap_recorded_rows"),
+            total(F.when(new, F.col("late"))).alias("overlap_new_rows"),
+            total(F.when(new, F.col("older"))).alias("missed_rows"),
+            F.count_if(new & (F.col("older") > 0) & F.col("natural_key").isNotNull()).cast("long").alias("missed_keys"),
         ))
     if not parts:
         return spark.createDataFrame([], "pipeline string")

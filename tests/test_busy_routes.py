@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from haulwise import schemas
 from haulwise.operators import extract as X
+from haulwise.plans.overlap import late_overlap
 from haulwise.sources.tables import FreightSources
 
 
@@ -43,3 +44,12 @@ def test_pings_without_a_stop_do_not_meet_in_one_task(spark):
             spark.conf.set(k, v)
     assert len(rows) == 800 and sum(r["sequence"] is not None for r in rows) == 6
     assert len({r["task"] for r in rows if r["sequence"] is None}) > 4
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_overlap_report_builds_documents_once(spark, sf0001):
+    # the documents of each of the two feeds take their time labels from the zone table
+    assert optimized(late_overlap(spark, sf0001)).count("Relation [tz_zone") == 2
