@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from haulwise import schemas
 from haulwise.operators import extract as X
 from haulwise.plans.overlap import late_overlap
+from haulwise.plans.tick import plan_outcomes
 from haulwise.sources.tables import FreightSources
 
 
@@ -50,6 +51,14 @@ def optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_documents_meet_their_keys_in_one_join(spark):
+    rows = spark.createDataFrame([], "row_id long, natural_key string, reason string, order_ts timestamp_ntz, payload_json string, row_json string")
+    rows = rows.union(spark.range(1).selectExpr("id", "'k'", "null", "null", "'p'", "'r'"))
+    ledger = spark.range(1).selectExpr("'trace' as pipeline", "string(id) as natural_key")
+    # one join of keys and ledger, and one of documents and keys
+    assert optimized(plan_outcomes(rows, ledger, "trace")).count("Join ") == 2
+
+
 def test_the_overlap_report_builds_documents_once(spark, sf0001):
     # the documents of each of the two feeds take their time labels from the zone table
     assert optimized(late_overlap(spark, sf0001)).count("Relation [tz_zone") == 2
