@@ -112,3 +112,10 @@ def test_milestone_preview_is_the_earliest_change(spark, sf001):
     (p,) = rows
     assert p["updated_at_utc"] == ex.agg(F.min("updated_at_utc")).first()[0]
     assert json.loads(p["row_json"])["ship_id"] is not None or p["reason"] == "invalid"
+
+
+def test_texts_of_a_resource_are_stripped_once(spark):
+    texts = ["tracking_updates_trailer_number", "stop_events_trailer_numbers_first", "driver_assignments_tractor_identifier",
+             "stop_events_tractor_number", "driver_assignments_driver1_name"]
+    rows = spark.range(2).select(*[F.concat(F.lit(" "), F.col("id").cast("string")).alias(c) for c in texts])
+    assert D.with_resources(rows)._jdf.queryExecution().optimizedPlan().toString().count("trim(") == len(texts)
