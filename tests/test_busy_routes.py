@@ -47,6 +47,23 @@ def test_pings_without_a_stop_do_not_meet_in_one_task(spark):
     assert len({r["task"] for r in rows if r["sequence"] is None}) > 4
 
 
+def test_a_busy_route_is_joined_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(X, "ROUTE_SHARE", 50)
+    facts = spark.range(401).select(F.col("id").alias("tracking_update_id"), F.when(F.col("id") < 400, 1).otherwise(2).alias("route_id"))
+    details = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d")], "route_id int, detail string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = X._on_route(facts, details).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r["tracking_update_id"], r["detail"]) for r in rows) == [(i, d) for i in range(400) for d in "ab"] + [(400, "c")]
+    assert len({r["task"] for r in rows if r["route_id"] == 1}) > 3
+
+
 def optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
