@@ -79,3 +79,24 @@ def test_documents_meet_their_keys_in_one_join(spark):
 def test_the_overlap_report_builds_documents_once(spark, sf0001):
     # the documents of each of the two feeds take their time labels from the zone table
     assert optimized(late_overlap(spark, sf0001)).count("Relation [tz_zone") == 2
+
+
+def test_a_busy_stop_is_joined_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(X, "ROUTE_SHARE", 50)
+    day = datetime(2026, 4, 1)
+    ping = {"updated_at_utc": day, "source_created_at_utc": day, "is_deleted": False}
+    pings = table(spark, "tracking_updates", [{**ping, "tracking_update_id": i, "route_id": i, "stop_id": 5 if i < 400 else 6} for i in range(410)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    stops = table(spark, "route_stops", [{"route_stop_id": 5, "route_id": 1, "sequence": 2}])
+    src = FreightSources(pings, *[None] * 6).replace(route_stops=stops)
+    rows = pings.withColumns({c: F.lit("x") for c in X.TRACE_COLUMNS if c not in (*pings.columns, "sequence", "tracking_updates_trailer_number")})
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = X._trace_rows(rows, pings, src).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r["tracking_update_id"], r["sequence"]) for r in rows) == [(i, 2 if i < 400 else None) for i in range(410)]
+    assert len({r["task"] for r in rows if r["sequence"]}) > 3
