@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from haulwise import schemas
 from haulwise.operators import extract as X
 from haulwise.plans.overlap import late_overlap
+from haulwise.plans.recovery import delivery_reconciliation
 from haulwise.plans.tick import plan_outcomes
 from haulwise.sources.tables import FreightSources
 
@@ -100,3 +101,13 @@ def test_a_busy_stop_is_joined_in_shares(spark, monkeypatch):
             spark.conf.set(k, v)
     assert sorted((r["tracking_update_id"], r["sequence"]) for r in rows) == [(i, 2 if i < 400 else None) for i in range(410)]
     assert len({r["task"] for r in rows if r["sequence"]}) > 3
+
+
+def order_joins(report):
+    """How often ``report`` reads the orders for each time that it builds documents, which look up their zone once."""
+    return optimized(report).count("Relation [order_id#") / optimized(report).count("Relation [tz_zone#")
+
+
+def test_reconciliation_takes_customers_along_with_the_orders(spark, sf0001):
+    # joined to the orders again, all documents of a busy order would meet in one task
+    assert order_joins(delivery_reconciliation(spark, sf0001)) == 1
