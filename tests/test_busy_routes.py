@@ -8,6 +8,7 @@ from haulwise import schemas
 from haulwise.operators import extract as X
 from haulwise.plans.overlap import late_overlap
 from haulwise.plans.recovery import delivery_reconciliation
+from haulwise.plans.reports import delivery_latency
 from haulwise.plans.tick import plan_outcomes
 from haulwise.sources.tables import FreightSources
 
@@ -103,11 +104,15 @@ def test_a_busy_stop_is_joined_in_shares(spark, monkeypatch):
     assert len({r["task"] for r in rows if r["sequence"]}) > 3
 
 
-def order_joins(report):
+def order_reads(report):
     """How often ``report`` reads the orders for each time that it builds documents, which look up their zone once."""
     return optimized(report).count("Relation [order_id#") / optimized(report).count("Relation [tz_zone#")
 
 
 def test_reconciliation_takes_customers_along_with_the_orders(spark, sf0001):
-    # joined to the orders again, all documents of a busy order would meet in one task
-    assert order_joins(delivery_reconciliation(spark, sf0001)) == 1
+    # for a route's orders and their Ship IDs; joined to them again, all documents of a busy order would meet in one task
+    assert order_reads(delivery_reconciliation(spark, sf0001)) == 2
+
+
+def test_latency_takes_customers_along_with_the_orders(spark, sf0001):
+    assert order_reads(delivery_latency(spark, sf0001)) == 2
