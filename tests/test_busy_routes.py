@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from haulwise import schemas
 from haulwise.operators import extract as X
+from haulwise.operators import state as S
+from haulwise.plans import standard as ST
+from haulwise.plans.feeds import FEEDS
 from haulwise.plans.overlap import late_overlap
 from haulwise.plans.recovery import delivery_reconciliation
 from haulwise.plans.reports import delivery_latency
@@ -78,6 +81,22 @@ def test_documents_meet_their_keys_in_one_join(spark):
     assert optimized(plan_outcomes(rows, ledger, "trace")).count("Join ") == 2
 
 
+def test_only_the_first_document_of_a_key_is_kept(spark):
+    columns = "natural_key string, reason string, order_ts timestamp_ntz, payload_json string, group_key string"
+    day = datetime(2026, 4, 1)
+    rows = spark.createDataFrame([
+        ("k", None, None, "a", "S"), ("k", None, day, "c", "S"), ("k", None, day, "b", "S"), ("k", None, datetime(2026, 4, 2), "a", "S"),
+        ("l", None, None, "d", "T"), ("l", None, None, "d", "T"), (None, "invalid", day, None, "S"),
+    ], columns).selectExpr("'trace' as pipeline", "*", "order_ts as send_ts")
+    first = S.first_documents(rows).select("natural_key", "payload_json", "order_ts", "group_key").collect()
+    assert sorted(map(tuple, first)) == [("k", "b", day, "S"), ("l", "d", None, "T")]
+
+
+def test_documents_are_not_written_before_the_first_of_each_key_is_chosen(spark, sf0001):
+    files = ST.new_documents(spark, sf0001, FEEDS["trace"]).inputFiles()
+    assert any("tracking_updates.parquet" in f for f in files)
+
+
 def test_the_overlap_report_builds_documents_once(spark, sf0001):
     # the documents of each of the two feeds take their time labels from the zone table
     assert optimized(late_overlap(spark, sf0001)).count("Relation [tz_zone") == 2
